@@ -73,12 +73,14 @@ def category_batch_rows(raw_properties: DataFrame) -> DataFrame:
     )
 
 
-def resolve_parents(category_rows: DataFrame, staged_tree: DataFrame) -> DataFrame:
+def resolve_parents(category_rows: DataFrame, staged_tree: DataFrame, history: bool = False) -> DataFrame:
     """Item dimension rows from category rows carrying their ``batch``.
 
     The parent is one hop up in the tree as staged when the row's batch
     was processed: tree rows of that and earlier batches. A category
-    missing from the tree, or a root, gives a NULL parent.
+    missing from the tree, or a root, gives a NULL parent. With
+    ``history`` the tree may hold one row per category and batch, and the
+    latest row not after the item's batch applies.
     """
     tree = staged_tree.select(
         F.col("category_id").alias("t_category"),
@@ -90,6 +92,10 @@ def resolve_parents(category_rows: DataFrame, staged_tree: DataFrame) -> DataFra
         (F.col("category_id") == F.col("t_category")) & (F.col("t_batch") <= F.col("batch")),
         "left",
     )
+    if history:
+        joined = joined.groupBy("item_id", "category_id", "updated_at").agg(
+            F.max(F.struct("t_batch", "t_parent")).alias("t")
+        ).select("item_id", "category_id", "updated_at", F.col("t.t_parent").alias("t_parent"))
     return joined.select(
         "item_id",
         "category_id",

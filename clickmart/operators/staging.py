@@ -197,6 +197,41 @@ def stage_category_tree(raw_tree: DataFrame) -> DataFrame:
     )
 
 
+def stage_category_tree_per_batch(raw_tree: DataFrame) -> DataFrame:
+    """Tree rows renamed, one per category and batch; a NULL categoryid or
+    a category twice in one batch raises. Later batches may repeat a
+    category: the later row replaces the earlier one when applied."""
+    counted = raw_tree.groupBy("categoryid", "ingestion_date").agg(
+        F.count("*").alias("n"), F.max("parentid").alias("parentid")
+    )
+    checked = fail_when(
+        F.col("categoryid").isNull(),
+        "category tree row with NULL categoryid",
+        fail_when(
+            F.col("n") > 1,
+            F.concat(F.lit("categoryid "), F.col("categoryid").cast("string"), F.lit(" appears twice in a batch")),
+            F.col("categoryid"),
+        ),
+    )
+    return counted.select(
+        checked.alias("category_id"),
+        F.col("parentid").alias("parent_id"),
+        "ingestion_date",
+    )
+
+
+def latest_tree_rows(tree_rows: DataFrame) -> DataFrame:
+    """The staged tree: per category, the row of the last batch that wrote it."""
+    last = tree_rows.groupBy("category_id").agg(
+        F.max(F.struct("ingestion_date", "parent_id")).alias("r")
+    )
+    return last.select(
+        "category_id",
+        F.col("r.parent_id").alias("parent_id"),
+        F.col("r.ingestion_date").alias("ingestion_date"),
+    )
+
+
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Insert new keys and overwrite every column of existing ones; never deletes."""
     return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)

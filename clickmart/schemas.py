@@ -142,7 +142,7 @@ TABLES: dict[str, tuple[StructType, tuple[str, ...], tuple[str, ...]]] = {
     "stg_events": (STG_EVENTS, ("event_id",), ("ingestion_date", "event_date")),
     "stg_item_properties": (STG_ITEM_PROPERTIES, ("item_id", "property"), ()),
     "stg_category_tree": (STG_CATEGORY_TREE, ("category_id",), ()),
-    "dim_date": (DIM_DATE, ("date_key",), ()),
+    "dim_date": (DIM_DATE, ("date_key",), ("date_key",)),
     "dim_item": (DIM_ITEM, ("item_id",), ()),
     "fact_daily_events": (FACT_DAILY_EVENTS, ("date_key", "event_type"), ("date_key",)),
     "fact_item_daily": (FACT_ITEM_DAILY, ("date_key", "item_id"), ("date_key",)),
