@@ -186,7 +186,7 @@ def refresh_marts(
 
     # 4. properties, tree and item dimension
     if properties:
-        _apply_properties(wh, batches)
+        apply_property_batches(wh, batches)
 
     # 5. checks
     if not run_checks:
@@ -195,7 +195,9 @@ def refresh_marts(
     return quality.raise_on_failure(checks)
 
 
-def _apply_properties(wh: Warehouse, batches: list[dt.date]) -> None:
+def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
+    """Upsert the batches' tree rows, property winners and item categories."""
+    batches = sorted({_as_date(b) for b in batches})
     batch_set = set(batches)
     prop_batches = [
         {"ingestion_date": b}

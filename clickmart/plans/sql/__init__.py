@@ -34,3 +34,8 @@ def reference_sql(name: str) -> str:
     if body.startswith(_STANDALONE):
         return body
     return _read(_PRELUDE).rstrip() + "\n" + body
+
+
+def prelude() -> str:
+    """The shared CTE prelude (staged tables and marts over the raw tables)."""
+    return _read(_PRELUDE)

@@ -146,6 +146,7 @@ TABLES: dict[str, tuple[StructType, tuple[str, ...], tuple[str, ...]]] = {
     "dim_item": (DIM_ITEM, ("item_id",), ()),
     "fact_daily_events": (FACT_DAILY_EVENTS, ("date_key", "event_type"), ("date_key",)),
     "fact_item_daily": (FACT_ITEM_DAILY, ("date_key", "item_id"), ("date_key",)),
+    "batch_checks": (CHECK_RESULT, ("ingestion_date", "check"), ("ingestion_date",)),
 }
 
 STAGED_AND_MART_TABLES = (

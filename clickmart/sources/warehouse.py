@@ -12,7 +12,7 @@ Layout under one root folder::
     stg_item_properties/v000001/...                   versioned keyed tables
     stg_category_tree/v000001/...
     dim_item/v000001/...
-    load_ledger/...                                   append-only
+    load_ledger/v000001/...                           daily load ranges
 
 Partitioned tables are replaced partition by partition with Spark's
 dynamic partition overwrite, which stages files and swaps them in at job
@@ -34,8 +34,8 @@ from pyspark.sql.types import StructType
 
 from clickmart import schemas
 
-VERSIONED = frozenset({"stg_item_properties", "stg_category_tree", "dim_item"})
-APPEND_ONLY = {"load_ledger": schemas.LOAD_LEDGER}
+VERSIONED = frozenset({"stg_item_properties", "stg_category_tree", "dim_item", "load_ledger"})
+OTHER_SCHEMAS = {"load_ledger": schemas.LOAD_LEDGER}
 _SUCCESS = "_SUCCESS"
 
 
@@ -76,7 +76,7 @@ class Warehouse:
     def schema(name: str) -> StructType:
         if name in schemas.TABLES:
             return schemas.TABLES[name][0]
-        return APPEND_ONLY[name]
+        return OTHER_SCHEMAS[name]
 
     @staticmethod
     def partition_columns(name: str) -> tuple[str, ...]:
