@@ -201,11 +201,14 @@ def property_state_divergence(raw_properties: DataFrame) -> DataFrame:
 
     One aggregation computes both maxima; the newest row's batch is the
     earliest one holding it, via a negated day number in the sort key.
+    Rows with a NULL item or property are left out: staging can never
+    store them.
     """
     ts = F.col("timestamp")
     v = F.col("value")
     batch_day = F.datediff("ingestion_date", F.lit("1970-01-01").cast("date"))
-    agg = raw_properties.groupBy("itemid", "property").agg(
+    keyed = raw_properties.where(F.col("itemid").isNotNull() & F.col("property").isNotNull())
+    agg = keyed.groupBy("itemid", "property").agg(
         F.max(
             F.struct(
                 F.col("ingestion_date").alias("b"),
