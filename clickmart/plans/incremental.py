@@ -59,6 +59,40 @@ def land_raw(wh: Warehouse, raw: RawFeeds) -> None:
     wh.replace_partitions("raw_category_tree", raw.category_tree)
 
 
+def replace_raw_batch(wh: Warehouse, table: str, ds, rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of batch ``ds`` in one raw table.
+
+    Dynamic partition overwrite leaves a partition alone when no row
+    targets it, so a batch replaced by nothing is cleared explicitly.
+    """
+    ds = _as_date(ds)
+    stamped = rows.withColumn("ingestion_date", F.lit(ds).cast("date"))
+    if stamped.isEmpty():
+        wh.replace_partitions(table, wh.empty(table), emptied=[{"ingestion_date": ds}])
+    else:
+        wh.replace_partitions(table, stamped)
+
+
+def reload_batch(
+    spark: SparkSession,
+    wh: Warehouse,
+    ds,
+    events: DataFrame | None = None,
+    properties: DataFrame | None = None,
+    tree: DataFrame | None = None,
+) -> list:
+    """Replace an already processed batch's raw rows and refresh staging and
+    marts as if the old rows had never arrived; returns the check rows."""
+    for table, rows in (
+        ("raw_events", events),
+        ("raw_item_properties", properties),
+        ("raw_category_tree", tree),
+    ):
+        if rows is not None:
+            replace_raw_batch(wh, table, ds, rows)
+    return refresh_marts(spark, wh, [ds])
+
+
 def raw_batches(wh: Warehouse) -> list[dt.date]:
     """Batch dates present in any raw table, ascending (from the listing)."""
     found = set()

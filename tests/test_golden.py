@@ -164,8 +164,12 @@ def test_replay_and_replacement(spark, scratch_dir):
     # B2 reloaded without its 06-03 events: that day disappears from the facts.
     ev = frames(spark).events
     stand_in = ev.where((ev.ingestion_date == B2) & (ev.timestamp < 1433289600000))
-    wh.replace_partitions("raw_events", stand_in)
-    incremental.refresh_marts(spark, wh, [B2])
+    incremental.reload_batch(spark, wh, B2, events=stand_in)
     days = {r["date_key"] for r in wh.read("fact_daily_events").collect()}
     assert days == {d(6, 1), d(6, 2)}
     assert {r["date_key"] for r in wh.read("fact_item_daily").collect()} == {d(6, 1), d(6, 2)}
+    # Reloaded with no rows at all, B2's late 06-01 view goes too.
+    incremental.reload_batch(spark, wh, B2, events=ev.limit(0))
+    views = {(r["date_key"], r["event_type"]): r["total_events"] for r in wh.read("fact_daily_events").collect()}
+    assert views[(d(6, 1), "view")] == 3
+    assert wh.read("stg_events").where("ingestion_date = DATE'2025-01-02'").count() == 0
