@@ -141,6 +141,8 @@ def refresh_marts(
     *,
     run_checks: bool = True,
     properties: bool = True,
+    calendar: bool = True,
+    known_pairs: set | None = None,
 ) -> list:
     """Apply raw batches ``batches`` (dates) to staging and marts; return
     the check rows (check, ingestion_date, passed, observed, expected).
@@ -148,6 +150,11 @@ def refresh_marts(
     Earlier batches must already be applied. Reapplying a batch replaces
     what it wrote before, so a replay changes nothing and a batch whose
     raw rows changed leaves the tables as if the old rows never arrived.
+
+    ``known_pairs`` lets a loop over batches carry the set of staged
+    (batch, day) partitions from one call to the next instead of listing
+    them each time; it is updated in place. ``calendar`` and
+    ``properties`` off limit the run to staged events and facts.
     """
     checkpoint_root(spark)
     batches = sorted({_as_date(b) for b in batches})
@@ -156,7 +163,7 @@ def refresh_marts(
     batch_set = set(batches)
 
     raw_events = _raw_of(wh, "raw_events", batches)
-    all_pairs = _stg_pairs(wh)
+    all_pairs = set(known_pairs) if known_pairs is not None else _stg_pairs(wh)
     old_pairs = {pair for pair in all_pairs if pair[0] in batch_set}
 
     # 1. stage events; the checkpoint runs the per-batch dedup once and
@@ -192,6 +199,9 @@ def refresh_marts(
         )
     stale = _pair_parts(old_pairs - new_pairs)
     wh.replace_partitions("stg_events", to_write, emptied=stale)
+    if known_pairs is not None:
+        known_pairs.difference_update(old_pairs)
+        known_pairs.update(new_pairs)
 
     # 2. facts for every day the old or new rows touch, from all batches
     touched = {d for _, d in old_pairs | new_pairs if d is not None}
@@ -211,7 +221,7 @@ def refresh_marts(
 
     # 3. calendar rows for new days only; written rows never change
     new_dates = sorted(d for d in new_days if d is not None)
-    if new_dates:
+    if new_dates and calendar:
         known = {_as_date(p["date_key"]) for p in wh.partitions("dim_date")}
         missing = [d for d in new_dates if d not in known]
         if missing:
@@ -314,7 +324,8 @@ def backfill(spark: SparkSession, wh: Warehouse, batches: Iterable | None = None
     """Apply raw batches one at a time in ascending date order, checking
     after each and stopping at the first failure."""
     todo = sorted({_as_date(b) for b in batches}) if batches is not None else raw_batches(wh)
+    pairs = _stg_pairs(wh)
     rows = []
     for b in todo:
-        rows.extend(refresh_marts(spark, wh, [b]))
+        rows.extend(refresh_marts(spark, wh, [b], known_pairs=pairs))
     return rows
