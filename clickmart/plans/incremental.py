@@ -7,13 +7,16 @@ time in ascending date order would:
 1. stage the batches' events (deduplicated per batch) and replace their
    ``stg_events`` partitions, after proving no event id is already staged
    by another batch;
-2. recompute both daily facts for every day the old or new rows of those
+2. add new calendar days;
+3. recompute both daily facts for every day the old or new rows of those
    batches touch, from staged events of all batches, and clear days left
    empty;
-3. add new calendar days;
 4. upsert the batches' property winners, tree rows and item categories;
 5. run the batch checks and raise if one fails.
 
+Steps that read nothing another step writes (the property branch, the
+calendar, the two facts) run as concurrent Spark jobs.
+
 Recomputation is bounded by the days a batch touches: a late event
 rereads its day, never the history. The day lists that drive partition
 pruning come from directory listings and one small distinct per batch;
@@ -24,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +164,19 @@ def refresh_marts(
     batches = sorted({_as_date(b) for b in batches})
     if not batches:
         return []
+
+    # The property branch (tree, properties, item dimension) reads nothing
+    # the event branch writes, so it runs as concurrent Spark jobs.
+    pool = ThreadPoolExecutor(max_workers=3)
+    try:
+        return _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs)
+    finally:
+        pool.shutdown(wait=True)
+
+
+def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs) -> list:
     batch_set = set(batches)
+    property_branch = pool.submit(apply_property_batches, wh, batches) if properties else None
 
     raw_events = _raw_of(wh, "raw_events", batches)
     all_pairs = set(known_pairs) if known_pairs is not None else _stg_pairs(wh)
@@ -203,34 +219,41 @@ def refresh_marts(
         known_pairs.difference_update(old_pairs)
         known_pairs.update(new_pairs)
 
-    # 2. facts for every day the old or new rows touch, from all batches
+    # 2. calendar rows for new days only (written rows never change), as a
+    #    concurrent job beside the fact writes
+    new_dates = sorted(d for d in new_days if d is not None)
+    calendar_step = pool.submit(_add_calendar_days, spark, wh, new_dates) if calendar and new_dates else None
+
+    # 3. facts for every day the old or new rows touch, from all batches
     touched = {d for _, d in old_pairs | new_pairs if d is not None}
     if touched:
         after = (all_pairs - old_pairs) | new_pairs
         day_events = wh.read(
             "stg_events", partitions=_pair_parts(p for p in after if p[1] in touched)
         )
-        present = {r["event_date"] for r in day_events.select("event_date").distinct().collect()}
+        if known_pairs is not None:
+            # The tracked partitions are exactly the non-empty ones.
+            present = {d for _, d in known_pairs if d in touched}
+        else:
+            present = {r["event_date"] for r in day_events.select("event_date").distinct().collect()}
         emptied_days = [{"date_key": d} for d in sorted(touched - present)]
-        wh.replace_partitions(
-            "fact_daily_events", marts.build_fact_daily_events(day_events), emptied_days
+        item_fact = pool.submit(
+            wh.replace_partitions,
+            "fact_item_daily",
+            marts.build_fact_item_daily(day_events),
+            emptied_days,
         )
         wh.replace_partitions(
-            "fact_item_daily", marts.build_fact_item_daily(day_events), emptied_days
+            "fact_daily_events", marts.build_fact_daily_events(day_events), emptied_days
         )
+        item_fact.result()
 
-    # 3. calendar rows for new days only; written rows never change
-    new_dates = sorted(d for d in new_days if d is not None)
-    if new_dates and calendar:
-        known = {_as_date(p["date_key"]) for p in wh.partitions("dim_date")}
-        missing = [d for d in new_dates if d not in known]
-        if missing:
-            dates = spark.createDataFrame([(d,) for d in missing], "date_key date")
-            wh.append("dim_date", marts.calendar_rows(dates))
+    if calendar_step is not None:
+        calendar_step.result()
 
     # 4. properties, tree and item dimension
-    if properties:
-        apply_property_batches(wh, batches)
+    if property_branch is not None:
+        property_branch.result()
 
     # 5. checks
     if not run_checks:
@@ -239,6 +262,14 @@ def refresh_marts(
     return quality.raise_on_failure(checks)
 
 
+def _add_calendar_days(spark: SparkSession, wh: Warehouse, days: list) -> None:
+    known = {_as_date(p["date_key"]) for p in wh.partitions("dim_date")}
+    missing = [d for d in days if d not in known]
+    if missing:
+        dates = spark.createDataFrame([(d,) for d in missing], "date_key date")
+        wh.append("dim_date", marts.calendar_rows(dates))
+
+
 def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
     """Upsert the batches' tree rows, property winners and item categories."""
     batches = sorted({_as_date(b) for b in batches})

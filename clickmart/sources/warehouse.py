@@ -43,6 +43,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Listings of tables this object has not written since it listed
+        # them; every write through this object drops the table's entry.
+        self._listed: dict[tuple[str, str], list] = {}
+
+    def _forget(self, name: str) -> None:
+        for key in [k for k in self._listed if k[1] == name]:
+            self._listed.pop(key, None)
 
     # ---- filesystem helpers (metadata only, no Spark jobs) -----------------
 
@@ -88,20 +95,26 @@ class Warehouse:
     # ---- reads ----------------------------------------------------------------
 
     def _versions(self, name: str) -> list[str]:
-        found = self._glob(f"{self.path(name)}/v*/{_SUCCESS}")
-        return sorted(f.rstrip("/").split("/")[-2] for f in found)
+        key = ("versions", name)
+        if key not in self._listed:
+            found = self._glob(f"{self.path(name)}/v*/{_SUCCESS}")
+            self._listed[key] = sorted(f.rstrip("/").split("/")[-2] for f in found)
+        return list(self._listed[key])
 
     def partitions(self, name: str) -> list[dict[str, str]]:
         """Partition values present on disk, as text, from one listing."""
         cols = self.partition_columns(name)
         if not cols:
             return []
-        pattern = self.path(name) + "".join(f"/{c}=*" for c in cols)
-        out = []
-        for found in self._glob(pattern):
-            parts = found.rstrip("/").split("/")[-len(cols):]
-            out.append({c: part[len(c) + 1:] for c, part in zip(cols, parts)})
-        return out
+        key = ("partitions", name)
+        if key not in self._listed:
+            pattern = self.path(name) + "".join(f"/{c}=*" for c in cols)
+            out = []
+            for found in self._glob(pattern):
+                parts = found.rstrip("/").split("/")[-len(cols):]
+                out.append({c: part[len(c) + 1:] for c, part in zip(cols, parts)})
+            self._listed[key] = out
+        return [dict(p) for p in self._listed[key]]
 
     def read(self, name: str, partitions: Iterable[dict] | None = None) -> DataFrame:
         """The table's current rows in its declared schema; empty if never
@@ -141,6 +154,7 @@ class Warehouse:
         partition is written by a few right-sized tasks instead of every
         task writing a small file into every partition.
         """
+        self._forget(name)
         cols = self.partition_columns(name)
         schema = self.schema(name)
         ordered = rows.select(*[f.name for f in schema.fields])
@@ -164,11 +178,15 @@ class Warehouse:
         versions = self._versions(name)
         nxt = int(versions[-1][1:]) + 1 if versions else 1
         schema = self.schema(name)
-        rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(
-            f"{self.path(name)}/v{nxt:06d}"
-        )
+        try:
+            rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(
+                f"{self.path(name)}/v{nxt:06d}"
+            )
+        finally:
+            self._forget(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
+        self._forget(name)
         schema = self.schema(name)
         cols = self.partition_columns(name)
         writer = rows.select(*[f.name for f in schema.fields]).write.mode("append")
@@ -178,6 +196,7 @@ class Warehouse:
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a non-versioned table whole (raw tables of a full load)."""
+        self._forget(name)
         schema = self.schema(name)
         cols = self.partition_columns(name)
         out = rows.select(*[f.name for f in schema.fields])
