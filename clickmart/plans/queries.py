@@ -32,6 +32,14 @@ def _marts(spark: SparkSession, source_dir: str) -> MartSet:
     return MartSet.read(spark, source_dir)
 
 
+def _marts_for_days(spark: SparkSession, source_dir: str, lo, hi) -> MartSet:
+    """Marts restricted to events of [lo, hi], for reports that only read
+    those days: the range reaches the raw scan instead of being applied
+    after staging the whole table. Repeated event ids outside the range
+    are not looked for, as they cannot change these reports."""
+    return MartSet.from_raw(RawFeeds.read(spark, source_dir).events_between(lo, hi))
+
+
 def _labelled(m: MartSet) -> DataFrame:
     return A.labelled_item_facts(m.fact_item_daily, m.dim_item)
 
@@ -87,47 +95,47 @@ def flagship_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def events_by_day(spark, source_dir, lo=LO, hi=HI, types=(VIEW,)) -> DataFrame:
-    return A.events_by_day(_marts(spark, source_dir).fact_daily_events, lo, hi, types)
+    return A.events_by_day(_marts_for_days(spark, source_dir, lo, hi).fact_daily_events, lo, hi, types)
 
 
 def unique_visitors_by_day(spark, source_dir, lo=LO, hi=HI, pattern=VIEW) -> DataFrame:
-    return A.unique_visitors_by_day(_marts(spark, source_dir).fact_daily_events, lo, hi, pattern)
+    return A.unique_visitors_by_day(_marts_for_days(spark, source_dir, lo, hi).fact_daily_events, lo, hi, pattern)
 
 
 def event_type_distribution(spark, source_dir, lo=LO, hi=HI, types=(VIEW,)) -> DataFrame:
-    return A.event_type_distribution(_marts(spark, source_dir).fact_daily_events, lo, hi, types)
+    return A.event_type_distribution(_marts_for_days(spark, source_dir, lo, hi).fact_daily_events, lo, hi, types)
 
 
 def total_views(spark, source_dir, lo=LO, hi=HI, parents=ALL, exact=False) -> DataFrame:
-    return A.total_views(_labelled(_marts(spark, source_dir)), lo, hi, parents, exact)
+    return A.total_views(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, parents, exact)
 
 
 def total_add_to_cart(spark, source_dir, lo=LO, hi=HI, parents=ALL, exact=False) -> DataFrame:
-    return A.total_add_to_cart(_labelled(_marts(spark, source_dir)), lo, hi, parents, exact)
+    return A.total_add_to_cart(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, parents, exact)
 
 
 def total_transactions(spark, source_dir, lo=LO, hi=HI, parents=ALL, exact=False) -> DataFrame:
-    return A.total_transactions(_labelled(_marts(spark, source_dir)), lo, hi, parents, exact)
+    return A.total_transactions(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, parents, exact)
 
 
 def conversion_by_day(spark, source_dir, lo=LO, hi=HI, pattern=UNCATEGORIZED) -> DataFrame:
-    return A.conversion_by_day(_labelled(_marts(spark, source_dir)), lo, hi, pattern)
+    return A.conversion_by_day(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, pattern)
 
 
 def funnel_by_day(spark, source_dir, lo=LO, hi=HI, pattern=UNCATEGORIZED) -> DataFrame:
-    return A.funnel_by_day(_labelled(_marts(spark, source_dir)), lo, hi, pattern)
+    return A.funnel_by_day(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, pattern)
 
 
 def top_selling_items(spark, source_dir, lo=LO, hi=HI, parents=ALL, exact=False) -> DataFrame:
-    return A.top_selling_items(_labelled(_marts(spark, source_dir)), lo, hi, parents, exact)
+    return A.top_selling_items(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, parents, exact)
 
 
 def lowest_conversion_items(spark, source_dir, lo=LO, hi=HI, parents=ALL, exact=False) -> DataFrame:
-    return A.lowest_conversion_items(_labelled(_marts(spark, source_dir)), lo, hi, parents, exact)
+    return A.lowest_conversion_items(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi, parents, exact)
 
 
 def visitors_and_item_reach(spark, source_dir, lo=LO, hi=HI, pattern=ADD_TO_CART) -> DataFrame:
-    m = _marts(spark, source_dir)
+    m = _marts_for_days(spark, source_dir, lo, hi)
     return A.visitors_and_item_reach(m.fact_daily_events, m.fact_item_daily, lo, hi, pattern)
 
 
@@ -144,6 +152,7 @@ def mart_summary(spark, source_dir) -> DataFrame:
 
 
 def dashboard(spark, source_dir, lo=LO, hi=HI, types=(VIEW,), parents=ALL) -> DataFrame:
+    # The selector lists cover all dates, so the marts are not restricted.
     m = _marts(spark, source_dir)
     return dashboard_long(m.fact_daily_events, m.fact_item_daily, m.dim_item, lo, hi, types, parents)
 
@@ -152,27 +161,27 @@ def dashboard(spark, source_dir, lo=LO, hi=HI, types=(VIEW,), parents=ALL) -> Da
 
 
 def daily_kpis(spark, source_dir, lo=LO, hi=HI) -> DataFrame:
-    return A.daily_kpis(_marts(spark, source_dir).fact_daily_events, lo, hi)
+    return A.daily_kpis(_marts_for_days(spark, source_dir, lo, hi).fact_daily_events, lo, hi)
 
 
 def item_daily_conversion(spark, source_dir, lo=LO, hi=HI) -> DataFrame:
-    return A.item_daily_conversion(_marts(spark, source_dir).fact_item_daily, lo, hi)
+    return A.item_daily_conversion(_marts_for_days(spark, source_dir, lo, hi).fact_item_daily, lo, hi)
 
 
 def item_performance(spark, source_dir, lo=LO, hi=HI) -> DataFrame:
-    return A.item_performance(_labelled(_marts(spark, source_dir)), lo, hi)
+    return A.item_performance(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi)
 
 
 def parent_category_daily(spark, source_dir, lo=LO, hi=HI) -> DataFrame:
-    return A.parent_category_daily(_labelled(_marts(spark, source_dir)), lo, hi)
+    return A.parent_category_daily(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi)
 
 
 def top_items_per_parent(spark, source_dir, lo=LO, hi=HI) -> DataFrame:
-    return A.top_items_per_parent(_labelled(_marts(spark, source_dir)), lo, hi)
+    return A.top_items_per_parent(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi)
 
 
 def conversion_by_parent(spark, source_dir, lo=LO, hi=HI) -> DataFrame:
-    return A.conversion_by_parent(_labelled(_marts(spark, source_dir)), lo, hi)
+    return A.conversion_by_parent(_labelled(_marts_for_days(spark, source_dir, lo, hi)), lo, hi)
 
 
 def weekly_event_rollup(spark, source_dir) -> DataFrame:

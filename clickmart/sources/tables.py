@@ -8,6 +8,7 @@ and filters on ``ingestion_date`` reach the Parquet reader.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -35,6 +36,12 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     return conform(spark.read.parquet(path), schema)
 
 
+def _day_ms(day) -> int:
+    """Epoch milliseconds of midnight UTC of a date (or ISO date text)."""
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    return (d - dt.date(1970, 1, 1)).days * 86_400_000
+
+
 @dataclass(frozen=True)
 class RawFeeds:
     """The three raw tables of one source folder."""
@@ -61,6 +68,23 @@ class RawFeeds:
             self.category_tree.where(cond),
         )
 
+    def events_between(self, lo, hi) -> RawFeeds:
+        """Only events whose UTC event day can fall in [lo, hi] (inclusive
+        dates; None leaves a side open).
+
+        Every row of a dedup group shares its timestamp, so staging the
+        kept rows gives exactly the staged events of those days; the
+        bounds are widened by a second so the truncation of negative
+        times can never drop a row. The filter reaches the Parquet scan.
+        """
+        ts = F.col("timestamp")
+        cond = ts.isNotNull()
+        if lo is not None:
+            cond = cond & (ts >= _day_ms(lo) - 1000)
+        if hi is not None:
+            cond = cond & (ts < _day_ms(hi) + 86_400_000 + 1000)
+        return RawFeeds(self.events.where(cond), self.item_properties, self.category_tree)
+
     def as_one_batch(self, ds) -> RawFeeds:
         """All rows stamped with one batch date, as a full load sees them."""
         d = F.lit(ds).cast("date")
