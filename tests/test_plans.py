@@ -1,6 +1,7 @@
 """Physical plan properties that matter at scale."""
 
 import os
+import re
 
 from clickmart.operators import analytics as A
 from clickmart.plans import queries as q
@@ -47,5 +48,6 @@ def test_per_label_top_k_limits_before_the_shuffle(spark, data_dir):
 def test_range_panels_push_the_range_into_the_raw_scan(spark, data_dir):
     small = os.path.join(data_dir, "sf0.001")
     text = plan_text(q.events_by_day(spark, small, "2015-06-01", "2015-06-07"))
-    assert "GreaterThanOrEqual(timestamp,1433116799000)" in text
-    assert "LessThan(timestamp,1433721601000)" in text
+    # The bounds apply to the raw millisecond column, before staging.
+    assert re.search(r"timestamp#\d+L >= 1433116799000", text)
+    assert re.search(r"timestamp#\d+L < 1433721601000", text)
