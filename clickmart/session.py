@@ -1,14 +1,13 @@
 """Where jobs keep intermediate and working tables.
 
-Lineage is cut with reliable checkpoints or tables written to the shared
-folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode
-session without that setting (a laptop or a test) gets a private folder.
+Lineage is cut with reliable checkpoints or with tables written to the
+shared folder that the session names in ``spark.checkpoint.dir`` (or that
+``SparkContext.setCheckpointDir`` was given). There is no fallback to a
+machine-local folder: executors could not share it.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,21 +16,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for ``checkpoint()``.
-
-    Reads the setting from the session. In local mode without one, a new
-    private folder is used; on a cluster a missing setting is an error,
-    as executors could not share a machine-local folder.
-    """
+    """The session's shared checkpoint folder, set up for ``checkpoint()``."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="clickmart-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -39,5 +28,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    return os.path.join(root.rstrip("/"), f"clickmart-{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/clickmart-{purpose}-{uuid.uuid4().hex[:12]}"
