@@ -201,4 +201,5 @@ def read_archives(files: DataFrame, *, payloads: bool = True) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_pylist(held, arrow)
 
-    return files.repartition("path").mapInArrow(run, schema)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // 8)
+    return files.repartition(tasks).mapInArrow(run, schema)
