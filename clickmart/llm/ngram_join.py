@@ -326,3 +326,12 @@ def link_documents(
     return members.join(named, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def drop_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group that ``link_documents`` finds: the one
+    with the smallest doc_id, once. Documents without words all stay."""
+    groups = link_documents(docs, words=words, percent=percent)
+    gone = stored(groups.where("doc_id > component_id").select("doc_id").distinct())
+    left = docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti")
+    return left.select(*docs.columns)

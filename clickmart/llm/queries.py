@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import fingerprints, html_text, ngram_join, repeats, sharding, warc
+from clickmart.llm import fingerprints, html_text, ngram_join, packing, quality, repeats, sharding, warc
 from clickmart.session import work_dir
 
 
@@ -48,3 +48,14 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What stays of each document without the 35-word runs that repeat."""
     kept = repeats.remove_repeats(_table(spark, source_dir, "documents"), words=35, join_words=True)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resample_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every document for the labelled quality, and who is drawn."""
+    docs = _table(spark, source_dir, "documents")
+    return quality.select_quality(docs, quality.fit(docs, _table(spark, source_dir, "labels")))
+
+
+def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of all documents in as few sequences of 2048 tokens as found."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"))

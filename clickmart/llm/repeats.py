@@ -11,6 +11,7 @@ repeats, whose words go.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.flow import bitmap, in_bitmap, stored
+from clickmart.llm.flow import bitmap, in_bitmap
 from clickmart.llm.text import column_bytes, hash_runs, pieces, rightmost_minima, text_words, word_bounds
 
 SEED_BITS = 24
@@ -48,6 +49,12 @@ def _anchor_counts(length: int):
 
 
 def _seeded_windows(length: int, seeds):
+    """(window, key, start, sure) of every window around a seed.
+
+    Windows that repeat among a few hundred texts are sure already. They
+    are dealt out by place instead of hash, and one row without a key
+    stands for them, so a passage found everywhere gives no hot group."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -62,22 +69,50 @@ def _seeded_windows(length: int, seeds):
                         keys.append(np.full(len(start), ids[i]))
                         starts.append(start.astype(np.int32))
                         windows.append(hash_runs(words, length)[start].view(np.int64))
-                if keys:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(c)) for c in (keys, starts, windows)], ["key", "start", "window"]
-                    )
+                if not keys:
+                    continue
+                key, start, window = map(np.concatenate, (keys, starts, windows))
+                values, place, n = np.unique(window, return_inverse=True, return_counts=True)
+                sure, known = n[place] > 1, values[n > 1]
+                window = np.where(sure, key + start, window)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([window, known])),
+                    pa.array(np.concatenate([key, known]), mask=np.arange(len(key) + len(known)) >= len(key)),
+                    pa.array(np.concatenate([start, np.zeros(len(known), np.int32)])),
+                    pa.array(np.concatenate([sure, np.zeros(len(known), bool)])),
+                ], ["window", "key", "start", "sure"])
 
     return run
 
 
+def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, start) of the windows that are sure or equal to a neighbour, from
+    unsure rows sorted by window. The last row waits for the batch after it."""
+    held, equal = None, False  # the waiting row, and whether it equals the one before it
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None and not batch.num_rows:
+            continue
+        waiting = [b for b in (held, batch) if b is not None]
+        if not waiting:
+            return
+        rows = pa.Table.from_batches(waiting).combine_chunks()
+        window = rows["window"].to_numpy()
+        same = np.concatenate([[equal], window[1:] == window[:-1], [False]])
+        take = (same[:-1] | same[1:] | rows["sure"].to_numpy()) & rows["key"].is_valid().to_numpy()
+        if batch is not None:
+            take[-1] = False
+            held, equal = rows.slice(len(rows) - 1).to_batches()[0], bool(same[-2])
+        yield from rows.select(["key", "start"]).filter(pa.array(take)).to_batches()
+
+
 def _cut(length: int, joined: bool):
     """Take the words of the given windows out of each text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, totals, removed = [], [], []
             windows = batch.column(1)
             for first, part in pieces(batch.column(0)):
+                texts, totals, removed = [], [], []
                 data, offsets = column_bytes(part)
                 starts, ends, bounds = word_bounds(data, offsets)
                 data = data.tobytes()
@@ -94,7 +129,7 @@ def _cut(length: int, joined: bool):
                     totals.append(b - a)
                     removed.append(int(gone.sum()))
                     if joined:
-                        text = b" ".join(w for w, g in zip(text.split(), gone.tolist()) if not g)
+                        text = b" ".join(itertools.compress(text.split(), (~gone).tolist()))
                     elif removed[-1]:
                         edge = np.flatnonzero(np.diff(gone, prepend=False, append=False))
                         keep, last = [], 0
@@ -103,10 +138,10 @@ def _cut(length: int, joined: bool):
                             last = starts[a + y] - offsets[i] if a + y < b else len(text)
                         text = b"".join([*keep, text[last:]])
                     texts.append(text)
-            yield pa.RecordBatch.from_arrays([
-                *batch.columns[2:], pa.array(texts, pa.binary()).cast(pa.string()),
-                pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
-            ], [*batch.schema.names[2:], "text", "n_words", "n_removed"])
+                yield pa.RecordBatch.from_arrays([
+                    *(c.slice(first, len(part)) for c in batch.columns[2:]), pa.array(texts, pa.binary()).cast(pa.string()),
+                    pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
+                ], [*batch.schema.names[2:], "text", "n_words", "n_removed"])
 
     return run
 
@@ -128,11 +163,13 @@ def remove_repeats(
     counts = rows.select("_text").mapInArrow(_anchor_counts(words), "anchor long, n long")
     repeated = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     seeds = docs.sparkSession.sparkContext.broadcast(bitmap(repeated, "anchor", SEED_BITS))
-    windows = stored(rows.select("_key", "_text").mapInArrow(
-        _seeded_windows(words, seeds), "key long, start int, window long"
-    ))
-    twice = stored(windows.groupBy("window").count().where("count > 1").select("window"))
-    found = windows.join(twice, "window").groupBy("key").agg(F.collect_list("start").alias("_windows"))
+    windows = rows.select("_key", "_text").mapInArrow(
+        _seeded_windows(words, seeds), "window long, key long, start int, sure boolean"
+    )
+    found = (
+        windows.repartition("window").sortWithinPartitions("sure", "window")
+        .mapInArrow(_repeated, "key long, start int").groupBy("key").agg(F.collect_list("start").alias("_windows"))
+    )
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return (
         rows.join(found.hint("shuffle_hash"), F.col("_key") == F.col("key"), "left")
