@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmart.llm.flow import stored
 
@@ -35,10 +36,25 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(self, word: bytes) -> bytes:
+        """Ids of a word never seen before. Most are letters with a comma or
+        full stop at most, which the tokenizer lower-cases and splits off;
+        doing that first finds more words remembered."""
+        if len(word) > 1 and word[-1] in b",." and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        if text.isalpha() and max(text) < "\u0130":  # below, lower case is one character for one
+            low = text.lower()
+            if low != text:
+                return self[low.encode()]
+            mapped = self.as_bytes.pre_tokenize_str(text)[0][0]
+            return np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = np.array(ids, "<u4").tobytes()
+        value = self.encode(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = value

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import fingerprints, html_text, ngram_join, packing, quality, repeats, sharding, warc
+from clickmart.llm import fingerprints, html_text, merge_dropout, ngram_join, packing, permutation_index, quality, repeats, sharding, warc
 from clickmart.session import work_dir
 
 
@@ -59,3 +61,15 @@ def resample_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places of all documents in as few sequences of 2048 tokens as found."""
     return packing.pack_documents(_table(spark, source_dir, "documents"))
+
+
+def encode_with_dropout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded with a tenth of the merges left out."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return merge_dropout.encode_documents(_table(spark, source_dir, "documents"), model)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return permutation_index.search(vectors, F.col("vec_id") % 50 == 0)
