@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from clickmart.llm.text import pieces
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
-_UNIT = re.compile(r" *[^ \n]+|\n| +")  # no piece has a space after another character, or a line feed
+CACHED_WORDS = 160_000  # for each key
+# No piece has a space after another character, a line feed, or a comma or full stop after a letter.
+_UNIT = re.compile(r" *[^ \n.,]*[A-Za-zÀ-ÖØ-öø-ÿ](?=[.,])| *[^ \n]+|\n| +")
 
 
 class MergeDropout:
@@ -44,7 +45,7 @@ class MergeDropout:
             else:
                 self.score[piece] = (-sp.get_score(i), i)
                 self.text.append(piece.replace(SPACE, " ").encode())
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.known: dict[int, dict[str, bytes]] = {}
 
     def _skipped(self, key: int, at: int, piece: str) -> bool:
         h = (zlib.crc32(piece.encode(), key) ^ at * 0x9E3779B1) * 0x85EBCA6B & 0xFFFFFFFF
@@ -86,14 +87,15 @@ class MergeDropout:
 
     def encode(self, text: str, key: int = 0) -> bytes:
         out = []
+        known = self.known.setdefault(key, {})
         for unit in _UNIT.findall(" " + text):
-            found = self.known.get((key, unit))
+            found = known.get(unit)
             if found is None:
-                if len(self.known) >= CACHED_WORDS:
-                    self.known.clear()
                 found = self.segment(unit, key)
+                if len(known) >= CACHED_WORDS:
+                    known.clear()
                 if len(unit) < 64:
-                    self.known[key, unit] = found
+                    known[unit] = found
             out.append(found)
         return b"".join(out)
 
