@@ -99,6 +99,10 @@ class PageLines(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
 
+    def parse_marked_section(self, i, report=1):
+        """Pass over ``<![...]>``, which the base class may refuse."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:

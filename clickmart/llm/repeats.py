@@ -168,11 +168,11 @@ def remove_repeats(
     )
     found = (
         windows.repartition("window").sortWithinPartitions("sure", "window")
-        .mapInArrow(_repeated, "key long, start int").groupBy("key").agg(F.collect_list("start").alias("_windows"))
+        .mapInArrow(_repeated, "key long, start int").groupBy(F.col("key").alias("_row")).agg(F.collect_list("start").alias("_windows"))
     )
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return (
-        rows.join(found.hint("shuffle_hash"), F.col("_key") == F.col("key"), "left")
+        rows.join(found.hint("shuffle_hash"), F.col("_key") == F.col("_row"), "left")
         .select("_text", "_windows", *keep)
         .mapInArrow(_cut(words, join_words), f"{fields}, text string, n_words long, n_removed long")
     )
