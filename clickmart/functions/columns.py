@@ -158,5 +158,12 @@ def fail_when(condition: Column, message: Column | str, value: Column) -> Column
     return F.when(condition, F.raise_error(msg)).otherwise(value)
 
 
+def passes(condition: Column, message: Column | str) -> Column:
+    """A filter that keeps every row and raises ``message`` where condition
+    holds. Unlike a check inside a column, it also runs when a query reads
+    other columns only."""
+    return fail_when(condition, message, F.lit("")).isNotNull()
+
+
 def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     return ~col(a).eqNullSafe(col(b))

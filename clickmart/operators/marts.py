@@ -17,7 +17,7 @@ from clickmart.functions.columns import (
     VIEW,
     category_value_to_id,
     epoch_ms_to_utc,
-    fail_when,
+    passes,
 )
 from clickmart.operators.staging import property_batch_winners
 
@@ -138,13 +138,10 @@ def build_fact_daily_events(staged_events: DataFrame) -> DataFrame:
         F.count_distinct("visitor_id").alias("unique_visitors"),
         F.count_distinct("item_id").alias("unique_items"),
     )
-    return grouped.select(
+    typed = passes(F.col("event_type").isNull(), "NULL event type on a dated event")
+    return grouped.where(typed).select(
         F.col("event_date").alias("date_key"),
-        fail_when(
-            F.col("event_type").isNull(),
-            "NULL event type on a dated event",
-            F.col("event_type"),
-        ).alias("event_type"),
+        "event_type",
         "total_events",
         "unique_visitors",
         "unique_items",
@@ -163,11 +160,10 @@ def build_fact_item_daily(staged_events: DataFrame) -> DataFrame:
         F.count_if(et == ADD_TO_CART).alias("add_to_cart"),
         F.count_if(et == TRANSACTION).alias("transactions"),
     )
-    return grouped.select(
+    named = passes(F.col("item_id").isNull(), "NULL item on a dated event")
+    return grouped.where(named).select(
         F.col("event_date").alias("date_key"),
-        fail_when(
-            F.col("item_id").isNull(), "NULL item on a dated event", F.col("item_id")
-        ).alias("item_id"),
+        "item_id",
         "views",
         "add_to_cart",
         "transactions",

@@ -15,6 +15,7 @@ from clickmart.functions.columns import (
     epoch_ms_to_utc,
     event_id,
     fail_when,
+    passes,
     txn_key,
 )
 
@@ -56,19 +57,18 @@ def stage_events(raw_events: DataFrame) -> DataFrame:
         F.max("dedup_key").alias("key_hi"),
         F.min("kept").alias("kept"),
     )
-    checked_id = fail_when(
+    one_key = passes(
         ~F.col("key_lo").eqNullSafe(F.col("key_hi")),
         F.concat(
             F.lit("event_id "),
             F.col("event_id"),
             F.lit(" is shared by more than one event or batch"),
         ),
-        F.col("event_id"),
     )
     ts = F.col("key_lo.timestamp")
     event_ts = epoch_ms_to_utc(ts)
-    return grouped.select(
-        checked_id.alias("event_id"),
+    return grouped.where(one_key).select(
+        "event_id",
         F.col("key_lo.visitorid").alias("visitor_id"),
         F.col("kept.ev").alias("event_type"),
         F.col("key_lo.itemid").alias("item_id"),

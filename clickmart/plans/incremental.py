@@ -26,7 +26,7 @@ they are bounded by the calendar, not by the data.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,6 +147,7 @@ def refresh_marts(
     properties: bool = True,
     calendar: bool = True,
     known_pairs: set | None = None,
+    record_checks: Callable[[DataFrame], None] | None = None,
 ) -> list:
     """Apply raw batches ``batches`` (dates) to staging and marts; return
     the check rows (check, ingestion_date, passed, observed, expected).
@@ -159,6 +160,7 @@ def refresh_marts(
     (batch, day) partitions from one call to the next instead of listing
     them each time; it is updated in place. ``calendar`` and
     ``properties`` off limit the run to staged events and facts.
+    ``record_checks`` is given the check rows before a failed one raises.
     """
     checkpoint_root(spark)
     batches = sorted({_as_date(b) for b in batches})
@@ -169,12 +171,12 @@ def refresh_marts(
     # the event branch writes, so it runs as concurrent Spark jobs.
     pool = ThreadPoolExecutor(max_workers=3)
     try:
-        return _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs)
+        return _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs, record_checks)
     finally:
         pool.shutdown(wait=True)
 
 
-def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs) -> list:
+def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs, record_checks) -> list:
     batch_set = set(batches)
     property_branch = pool.submit(apply_property_batches, wh, batches) if properties else None
 
@@ -259,6 +261,9 @@ def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_p
     if not run_checks:
         return []
     checks = batch_checks(wh, raw_events, new_stg, batches, new_dates)
+    if record_checks:
+        checks = checks.checkpoint(eager=True)
+        record_checks(checks)
     return quality.raise_on_failure(checks)
 
 

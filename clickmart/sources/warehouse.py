@@ -202,7 +202,8 @@ class Warehouse:
         out = rows.select(*[f.name for f in schema.fields])
         if cols:
             out = out.hint("rebalance", *cols)
-        writer = out.write.mode("overwrite")
+        # The whole table goes, also in a session set to overwrite partitions only.
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(self.path(name))
