@@ -62,10 +62,11 @@ def _search(pivots, depth: int, share: float, nearest: int):
             orders = _orders(vectors / norms[:, None], pivots.value, depth)
             rows, queries = np.flatnonzero(~asked), np.flatnonzero(asked)
             files, out = InvertedFiles(orders[rows], len(pivots.value)), []
-            take = min(len(rows), max(int(share * len(rows)), 50 * nearest)) - 1
+            first = np.unique(vectors[rows], axis=0, return_index=True)[1]  # copies count once in the share
+            take = min(len(first), max(int(share * len(first)), 50 * nearest)) - 1
             for q in queries:
                 apart = files.footrule(orders[q])
-                near = rows[apart <= np.partition(apart, take)[take]]  # with all ties
+                near = rows[apart <= np.partition(apart[first], take)[take]]  # with all ties
                 near = near[ids[near] != ids[q]]
                 score = vectors[near] @ vectors[q] / (norms[near] * norms[q])
                 best = np.lexsort((ids[near], -score))[:nearest]
@@ -76,13 +77,13 @@ def _search(pivots, depth: int, share: float, nearest: int):
 
 
 def search(
-    vectors: DataFrame, is_query, *, nearest: int = 5, pivots: int = 256, depth: int = 64, share: float = 0.25, seed: int = 0
+    vectors: DataFrame, is_query, *, nearest: int = 5, pivots: int = 256, depth: int = 64, share: float = 0.3, seed: int = 0
 ) -> DataFrame:
     """The ``nearest`` other vectors of every row where ``is_query`` holds.
 
-    ``vectors`` has vec_id and embedding. Up to ``pivots`` vectors, drawn by
-    hash, serve as pivots; every vector is indexed. Each shard ranks the
-    ``share`` of its rows with the smallest footrule distance, ties
+    ``vectors`` has vec_id and embedding. Up to ``pivots`` different vectors,
+    drawn by hash, serve as pivots; every vector is indexed. Each shard ranks the
+    ``share`` of its different vectors with the smallest footrule distance, ties
     included, by cosine in double precision. Returns (query_id, rank,
     vec_id, score), ties to the smaller vec_id. Rows take no part if the
     vector is NULL, zero, holds NULL or non-finite components, or differs
@@ -93,9 +94,10 @@ def search(
     rows = vectors.where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("query")
     )
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(pivots).select("embedding").toArrow()["embedding"].to_pylist()
+    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(4 * pivots).select("embedding").toArrow()["embedding"].to_pylist()
     length = max(map(len, drawn), default=0)
-    chosen = np.array([v for v in drawn if len(v) == length]).reshape(-1, max(length, 1))
+    distinct = list(dict.fromkeys(tuple(v) for v in drawn if len(v) == length))  # a copy of a pivot tells nothing new
+    chosen = np.array(distinct[:pivots]).reshape(-1, max(length, 1))
     shared = spark.sparkContext.broadcast(chosen / np.linalg.norm(chosen, axis=1, keepdims=True))
     rows = rows.where(F.size("embedding") == length)
     total, asked = rows.agg(F.count("*"), F.count_if("query")).first()
