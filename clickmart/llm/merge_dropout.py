@@ -53,36 +53,40 @@ class MergeDropout:
 
     def segment(self, unit: str, key: int) -> bytes:
         """Ids of one unit of text as little-endian 32-bit integers."""
-        part = [SPACE if c == " " else "" if c == SPACE else c for c in unit]
-        size = len(part)
+        # SPACE stands for a blank; where the text has it, a line feed keeps it from merging.
+        part = [*unit.replace(SPACE, "\n").replace(" ", SPACE)]
+        size, score, push = len(part), self.score.get, heapq.heappush
         left, right = [*range(-1, size - 1)], [*range(1, size + 1)]
         agenda: list[tuple[float, int, int, str]] = []
 
-        def offer(i: int, j: int) -> None:
-            if i >= 0 and j < size and part[i] and part[j] and (found := self.score.get(part[i] + part[j])):
-                heapq.heappush(agenda, (found[0], i, j, part[i] + part[j]))
-
         for i in range(size - 1):
-            offer(i, i + 1)
+            merged = part[i] + part[i + 1]
+            if found := score(merged):
+                agenda.append((found[0], i, i + 1, merged))
+        heapq.heapify(agenda)
         while agenda:
             _, i, j, merged = heapq.heappop(agenda)
-            if part[i] is None or part[j] is None or right[i] != j or part[i] + part[j] != merged:
+            if right[i] != j or part[i] is None or part[j] is None or part[i] + part[j] != merged:
                 continue
             if self.threshold and self._skipped(key, i, merged):
                 continue
-            part[i], part[j], right[i] = merged, None, right[j]
-            if right[j] < size:
-                left[right[j]] = i
-            offer(left[i], i)
-            offer(i, right[i])
+            part[i], part[j] = merged, None
+            before, after = left[i], right[j]
+            right[i] = after
+            if after < size:
+                left[after] = i
+                if found := score(merged + part[after]):
+                    push(agenda, (found[0], i, after, merged + part[after]))
+            if before >= 0 and (found := score(part[before] + merged)):
+                push(agenda, (found[0], before, i, part[before] + merged))
         ids: list[int] = []
         for i, p in enumerate(part):
             if p is None:
                 continue
-            if p in self.score:
-                ids.append(self.score[p][1])
-            else:  # a character without a piece; SPACE itself only stands for blanks
-                ids += [self.bytes[b] for b in (p or unit[i]).encode()]
+            if found := score(p):
+                ids.append(found[1])
+            else:  # a character without a piece
+                ids += [self.bytes[b] for b in unit[i].encode()]
         return np.array(ids, "<i4").tobytes()
 
     def encode(self, text: str, key: int = 0) -> bytes:
