@@ -9,6 +9,7 @@ decode to the same text. With a chance of 0 the result is the model's own.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from clickmart.llm.text import pieces
 
 SPACE = "▁"
 CACHED_WORDS = 160_000  # for each key
+SHORT = 40  # characters up to which a list is the faster agenda
 # No piece has a space after another character, a line feed, or a comma or full stop after a letter.
 _UNIT = re.compile(r" *[^ \n.,]*[A-Za-zÀ-ÖØ-öø-ÿ](?=[.,])| *[^ \n]+|\n| +")
 
@@ -34,18 +36,18 @@ class MergeDropout:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = sp.get_piece_size()
         self.threshold = int(dropout * 2**32)
-        self.score, self.bytes, self.text = {}, [0] * 256, []
+        self.score, self.id_bytes, self.bytes, self.text = {}, {}, [b""] * 256, []
         for i in range(size):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
+                self.bytes[int(piece[3:5], 16)] = i.to_bytes(4, "little")
                 self.text.append(bytes([int(piece[3:5], 16)]))
             elif sp.is_control(i) or sp.is_unknown(i):
                 self.text.append(b"")
             else:
-                self.score[piece] = (-sp.get_score(i), i)
+                self.score[piece], self.id_bytes[piece] = -sp.get_score(i), i.to_bytes(4, "little")
                 self.text.append(piece.replace(SPACE, " ").encode())
-        self.known: dict[int, dict[str, bytes]] = {}
+        self.known: dict[int, KnownUnits] = {}
 
     def _skipped(self, key: int, at: int, piece: str) -> bool:
         h = (zlib.crc32(piece.encode(), key) ^ at * 0x9E3779B1) * 0x85EBCA6B & 0xFFFFFFFF
@@ -55,14 +57,43 @@ class MergeDropout:
         """Ids of one unit of text as little-endian 32-bit integers."""
         # SPACE stands for a blank; where the text has it, a line feed keeps it from merging.
         part = [*unit.replace(SPACE, "\n").replace(" ", SPACE)]
+        places, part = (self._merge_short if len(part) <= SHORT else self._merge_long)(part, key)
+        try:
+            return b"".join([self.id_bytes[p] for p in part])
+        except KeyError:  # a character without a piece
+            in_bytes = lambda i: b"".join(self.bytes[b] for b in unit[i].encode())
+            return b"".join(self.id_bytes.get(p) or in_bytes(i) for i, p in zip(places, part))
+
+    def _merge_short(self, part: list[str], key: int) -> tuple[list[int], list[str]]:
+        """Places and pieces that are left after all merges. The agenda is a
+        plain list with the score of each pair of neighbours, which is
+        faster than a heap as long as it is short."""
+        score, never, skipped = self.score.get, math.inf, self.threshold and self._skipped
+        agenda = [score(a + b, never) for a, b in zip(part, part[1:])]
+        places = [*range(len(part))]
+        while agenda and (best := min(agenda)) < never:
+            i = agenda.index(best)
+            merged = part[i] + part[i + 1]
+            if skipped and skipped(key, places[i], merged):
+                agenda[i] = never
+                continue
+            part[i] = merged
+            del part[i + 1], places[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = score(merged + part[i + 1], never)
+            if i:
+                agenda[i - 1] = score(part[i - 1] + merged, never)
+        return places, part
+
+    def _merge_long(self, part: list[str | None], key: int) -> tuple[list[int], list[str]]:
+        """The same for any length, with a heap as the agenda."""
         size, score, push = len(part), self.score.get, heapq.heappush
         left, right = [*range(-1, size - 1)], [*range(1, size + 1)]
         agenda: list[tuple[float, int, int, str]] = []
-
         for i in range(size - 1):
             merged = part[i] + part[i + 1]
-            if found := score(merged):
-                agenda.append((found[0], i, i + 1, merged))
+            if (found := score(merged)) is not None:
+                agenda.append((found, i, i + 1, merged))
         heapq.heapify(agenda)
         while agenda:
             _, i, j, merged = heapq.heappop(agenda)
@@ -75,38 +106,37 @@ class MergeDropout:
             right[i] = after
             if after < size:
                 left[after] = i
-                if found := score(merged + part[after]):
-                    push(agenda, (found[0], i, after, merged + part[after]))
-            if before >= 0 and (found := score(part[before] + merged)):
-                push(agenda, (found[0], before, i, part[before] + merged))
-        ids: list[int] = []
-        for i, p in enumerate(part):
-            if p is None:
-                continue
-            if found := score(p):
-                ids.append(found[1])
-            else:  # a character without a piece
-                ids += [self.bytes[b] for b in unit[i].encode()]
-        return np.array(ids, "<i4").tobytes()
+                if (found := score(merged + part[after])) is not None:
+                    push(agenda, (found, i, after, merged + part[after]))
+            if before >= 0 and (found := score(part[before] + merged)) is not None:
+                push(agenda, (found, before, i, part[before] + merged))
+        places = [i for i, p in enumerate(part) if p is not None]
+        return places, [part[i] for i in places]
 
     def encode(self, text: str, key: int = 0) -> bytes:
-        out = []
-        known = self.known.setdefault(key, {})
-        for unit in _UNIT.findall(" " + text):
-            found = known.get(unit)
-            if found is None:
-                found = self.segment(unit, key)
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                if len(unit) < 64:
-                    known[unit] = found
-            out.append(found)
-        return b"".join(out)
+        if key not in self.known:
+            self.known[key] = KnownUnits(self, key)
+        return b"".join(map(self.known[key].__getitem__, _UNIT.findall(" " + text)))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
 
 
+class KnownUnits(dict):
+    """Ids of the short units seen under one key, up to a fixed number."""
+
+    def __init__(self, encoder: MergeDropout, key: int):
+        self.encoder, self.key = encoder, key
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.encoder.segment(unit, self.key)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(unit) < 64:
+            self[unit] = ids
+        return ids
+
+
 _encoders: dict[tuple[int, float], MergeDropout] = {}
 
 
