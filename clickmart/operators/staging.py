@@ -158,9 +158,24 @@ def stage_item_properties(raw_properties: DataFrame) -> DataFrame:
     return win.select(*_staged_property_columns("w"))
 
 
-def upsert_property_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
+def without_superseded(updates: DataFrame, current: DataFrame, keys: list[str], first_batch) -> DataFrame:
+    """The updates whose key has no row of a later batch in ``current``.
+
+    ``first_batch`` is the earliest batch of the updates. Only rows loaded
+    after it are read from ``current``: none, unless an old batch is
+    applied again.
+    """
+    later = current.where(F.col("ingestion_date") > F.lit(first_batch)).select(
+        *keys, F.col("ingestion_date").alias("loaded")
+    )
+    in_order = F.col("loaded").isNull() | (F.col("loaded") <= F.col("ingestion_date"))
+    return updates.join(later, keys, "left").where(in_order).drop("loaded")
+
+
+def upsert_property_winners(current: DataFrame, winners: DataFrame, first_batch) -> DataFrame:
     """Apply batch winners (output of ``property_batch_winners``) in date
-    order on top of a staged property table."""
+    order on top of a staged property table. Rows that a later batch than
+    theirs has already replaced stay as they are."""
     last = winners.groupBy("itemid", "property").agg(
         F.max(
             F.struct(
@@ -172,7 +187,8 @@ def upsert_property_winners(current: DataFrame, winners: DataFrame) -> DataFrame
         ).alias("w")
     )
     updates = last.select(*_staged_property_columns("w"))
-    return upsert(current, updates, ["item_id", "property"])
+    keys = ["item_id", "property"]
+    return upsert(current, without_superseded(updates, current, keys, first_batch), keys)
 
 
 def stage_category_tree(raw_tree: DataFrame) -> DataFrame:

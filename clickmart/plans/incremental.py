@@ -32,6 +32,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions.columns import epoch_ms_to_utc
 from clickmart.operators import marts, quality, staging
 from clickmart.session import checkpoint_root
 from clickmart.sources.tables import RawFeeds
@@ -130,12 +131,16 @@ def _pair_parts(pairs: Iterable[tuple]) -> list[dict]:
     return [{"ingestion_date": b, "event_date": d} for b, d in sorted(pairs, key=str)]
 
 
-def _tree_candidates(wh: Warehouse, raw_tree: DataFrame) -> DataFrame:
-    """Tree rows visible to the batches being applied: the staged tree plus
-    the batches' own rows, each with the batch that wrote it."""
+def _tree_history(wh: Warehouse, last_batch: dt.date) -> DataFrame:
+    """Tree rows per category and batch: raw rows of all batches up to
+    ``last_batch``, and staged rows of batches not among them."""
+    known = sorted(d for p in wh.partitions("raw_category_tree") if (d := _as_date(p["ingestion_date"])) <= last_batch)
     staged = wh.read("stg_category_tree")
-    incoming = staging.stage_category_tree_per_batch(raw_tree)
-    return staged.unionByName(incoming)
+    if not known:
+        return staged
+    raw = wh.read("raw_category_tree", partitions=[{"ingestion_date": b} for b in known])
+    others = staged.where(~F.col("ingestion_date").isin(known))
+    return others.unionByName(staging.stage_category_tree_per_batch(raw))
 
 
 def refresh_marts(
@@ -184,18 +189,18 @@ def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_p
     all_pairs = set(known_pairs) if known_pairs is not None else _stg_pairs(wh)
     old_pairs = {pair for pair in all_pairs if pair[0] in batch_set}
 
-    # 1. stage events; the checkpoint runs the per-batch dedup once and
-    #    raises if two keys of these batches share an event id.
-    new_stg = staging.stage_events(raw_events).checkpoint(eager=True)
+    # 1. stage events; an event has the day of its raw rows, so the
+    #    partitions to write are known before the deduplication runs.
+    raw_day = epoch_ms_to_utc(F.col("timestamp")).cast("date").alias("event_date")
     new_pairs = {
         (r["ingestion_date"], r["event_date"])
-        for r in new_stg.select("ingestion_date", "event_date").distinct().collect()
+        for r in raw_events.select("ingestion_date", raw_day).distinct().collect()
     }
+    to_write = staging.stage_events(raw_events)
     new_days = {d for _, d in new_pairs}
     others = _pair_parts(
         (b, d) for (b, d) in all_pairs if b not in batch_set and d in new_days
     )
-    to_write = new_stg
     if others:
         # An event id already staged by another batch fails the write job
         # itself, before its commit makes any file visible.
@@ -204,7 +209,7 @@ def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_p
             .select(F.col("event_id").alias("dup_id"))
             .distinct()
         )
-        to_write = new_stg.join(
+        to_write = to_write.join(
             staged_elsewhere, F.col("event_id") == F.col("dup_id"), "left"
         ).withColumn(
             "event_id",
@@ -217,6 +222,7 @@ def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_p
         )
     stale = _pair_parts(old_pairs - new_pairs)
     wh.replace_partitions("stg_events", to_write, emptied=stale)
+    new_stg = wh.read("stg_events", partitions=_pair_parts(new_pairs))
     if known_pairs is not None:
         known_pairs.difference_update(old_pairs)
         known_pairs.update(new_pairs)
@@ -287,17 +293,19 @@ def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
         {"ingestion_date": b}
         for b in sorted({_as_date(p["ingestion_date"]) for p in wh.partitions("raw_category_tree")} & batch_set)
     ]
-    raw_tree = wh.read("raw_category_tree", partitions=tree_batches)
-    tree_history = wh.read("stg_category_tree")
+    tree_history = _tree_history(wh, batches[-1])
     if tree_batches:
-        tree_history = _tree_candidates(wh, raw_tree)
         wh.write_version("stg_category_tree", staging.latest_tree_rows(tree_history))
     if prop_batches:
         raw_props = wh.read("raw_item_properties", partitions=prop_batches)
         current = wh.read("stg_item_properties")
         winners = staging.property_batch_winners(raw_props)
-        wh.write_version("stg_item_properties", staging.upsert_property_winners(current, winners))
+        wh.write_version("stg_item_properties", staging.upsert_property_winners(current, winners, batches[0]))
         categories = marts.latest_category_rows(marts.category_batch_rows(raw_props))
+        loaded = current.where(F.col("property") == marts.CATEGORY_PROPERTY)
+        categories = staging.without_superseded(
+            categories.withColumnRenamed("batch", "ingestion_date"), loaded, ["item_id"], batches[0]
+        ).withColumnRenamed("ingestion_date", "batch")
         updates = marts.resolve_parents(categories, tree_history, history=True)
         wh.write_version(
             "dim_item", staging.upsert(wh.read("dim_item"), updates, ["item_id"])

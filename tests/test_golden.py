@@ -4,10 +4,12 @@ import datetime as dt
 
 import pytest
 
+from clickmart import schemas
 from clickmart.functions.columns import ALL
 from clickmart.operators import analytics as A
 from clickmart.plans import incremental
 from clickmart.plans.marts import MartSet
+from clickmart.sources.tables import RawFeeds
 from clickmart.sources.warehouse import Warehouse
 from tests.golden import B1, B2, d, frames
 
@@ -153,6 +155,19 @@ def test_batch_by_batch_matches_at_once(spark, scratch_dir, after_b2):
         assert _stored(wh, name, cols) == rows(after_b2.table(name), *cols), name
 
 
+def test_replaying_an_older_batch_changes_nothing(spark, scratch_dir):
+    raw = frames(spark)
+    # Made up for the test: the second batch moves category 7, which item 20 had in the first, and item 10's category 6.
+    tree = raw.category_tree.union(spark.createDataFrame([(7, 5, B2), (6, 5, B2)], raw.category_tree.schema))
+    wh = Warehouse(spark, scratch_dir)
+    incremental.land_raw(wh, RawFeeds(raw.events, raw.item_properties, tree))
+    for batch in (B1, B2):
+        incremental.refresh_marts(spark, wh, [batch])
+    before = {n: sorted(map(str, wh.read(n).collect())) for n in schemas.STAGED_AND_MART_TABLES}
+    incremental.refresh_marts(spark, wh, [B1])
+    assert {n: sorted(map(str, wh.read(n).collect())) for n in before} == before
+
+
 def test_replay_and_replacement(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     incremental.land_raw(wh, frames(spark))
