@@ -49,11 +49,6 @@ def epoch_ms_to_utc(ms: str | Column) -> Column:
     return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
-def epoch_ms_of(ts: str | Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP_NTZ value (inverse of the above)."""
-    return F.timestampdiff("MILLISECOND", _epoch_ntz(), col(ts))
-
-
 def txn_key(txn: str | Column = "transactionid") -> Column:
     """Transaction id as used in the dedup key: NULL and '' are the same."""
     return F.coalesce(col(txn), F.lit(""))

@@ -251,8 +251,3 @@ def latest_tree_rows(tree_rows: DataFrame) -> DataFrame:
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Insert new keys and overwrite every column of existing ones; never deletes."""
     return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
-def insert_missing(current: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose keys are not in ``current`` yet (what an insert would add)."""
-    return rows.join(current.select(*keys), keys, "left_anti")

@@ -25,7 +25,6 @@ operator's retention task.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,7 +215,3 @@ def _partition_text(value) -> str:
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"
     return str(value)
-
-
-def folder_of(path: str) -> str:
-    return os.path.dirname(path.rstrip("/"))
