@@ -8,8 +8,8 @@ decode to the same text. With a chance of 0 the result is the model's own.
 
 from __future__ import annotations
 
+import bisect
 import heapq
-import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,7 +24,9 @@ from clickmart.llm.text import pieces
 
 SPACE = "▁"
 CACHED_WORDS = 160_000  # for each key
-SHORT = 40  # characters up to which a list is the faster agenda
+SHORT = 40  # characters up to which units are merged many at a time
+_ROWS = 8_192
+_BLOCK = 1 << 20  # characters of text held in units at once
 # No piece has a space after another character, a line feed, or a comma or full stop after a letter.
 _UNIT = re.compile(r" *[^ \n.,]*[A-Za-zÀ-ÖØ-öø-ÿ](?=[.,])| *[^ \n]+|\n| +")
 
@@ -34,9 +36,11 @@ class MergeDropout:
 
     def __init__(self, model: bytes, dropout: float):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = sp.get_piece_size()
+        size = self.none = sp.get_piece_size()
         self.threshold = int(dropout * 2**32)
-        self.score, self.id_bytes, self.bytes, self.text = {}, {}, [b""] * 256, []
+        self.ids: dict[str, int] = {}
+        self.bytes, self.text = [b""] * 256, []
+        self.scores = np.full(size + 1, np.inf)
         for i in range(size):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
@@ -45,48 +49,34 @@ class MergeDropout:
             elif sp.is_control(i) or sp.is_unknown(i):
                 self.text.append(b"")
             else:
-                self.score[piece], self.id_bytes[piece] = -sp.get_score(i), i.to_bytes(4, "little")
+                self.ids[piece], self.scores[i] = i, -sp.get_score(i)
                 self.text.append(piece.replace(SPACE, " ").encode())
-        self.known: dict[int, KnownUnits] = {}
-
-    def _skipped(self, key: int, at: int, piece: str) -> bool:
-        h = (zlib.crc32(piece.encode(), key) ^ at * 0x9E3779B1) * 0x85EBCA6B & 0xFFFFFFFF
-        return (h ^ h >> 15) * 0xC2B2AE35 & 0xFFFFFFFF < self.threshold
+        self.score = {piece: float(self.scores[i]) for piece, i in self.ids.items()}
+        self.of_char = np.full(0x110000, size, np.int32)
+        pairs = {}
+        for piece, i in self.ids.items():
+            if len(piece) == 1 and piece != SPACE:
+                self.of_char[ord(piece)] = i
+            for cut in range(1, len(piece)):
+                a, b = self.ids.get(piece[:cut]), self.ids.get(piece[cut:])
+                if a is not None and b is not None:
+                    pairs[a * (size + 1) + b] = i
+        self.of_char[ord(" ")] = self.ids.get(SPACE, size)
+        self.pairs = np.array(sorted(pairs) + [2**62])
+        self.merged = np.array([pairs[p] for p in self.pairs[:-1].tolist()] + [size])
+        self.known: dict[int, dict[str, bytes]] = {}
+
+    def _skipped(self, key, at, piece):
+        """Whether a merge into ``piece`` is left out; for numbers or arrays."""
+        h = key + at * 0x9E3779B1 + piece * 0x85EBCA6B & 0xFFFFFFFF
+        h = (h ^ h >> 15) * 0x2C1B3C6D & 0xFFFFFFFF
+        h = (h ^ h >> 12) * 0x297A2D39 & 0xFFFFFFFF
+        return h ^ h >> 15 < self.threshold
 
     def segment(self, unit: str, key: int) -> bytes:
-        """Ids of one unit of text as little-endian 32-bit integers."""
+        """Ids of one unit of any length as little-endian 32-bit integers."""
         # SPACE stands for a blank; where the text has it, a line feed keeps it from merging.
-        part = [*unit.replace(SPACE, "\n").replace(" ", SPACE)]
-        places, part = (self._merge_short if len(part) <= SHORT else self._merge_long)(part, key)
-        try:
-            return b"".join([self.id_bytes[p] for p in part])
-        except KeyError:  # a character without a piece
-            in_bytes = lambda i: b"".join(self.bytes[b] for b in unit[i].encode())
-            return b"".join(self.id_bytes.get(p) or in_bytes(i) for i, p in zip(places, part))
-
-    def _merge_short(self, part: list[str], key: int) -> tuple[list[int], list[str]]:
-        """Places and pieces that are left after all merges. The agenda is a
-        plain list with the score of each pair of neighbours, which is
-        faster than a heap as long as it is short."""
-        score, never, skipped = self.score.get, math.inf, self.threshold and self._skipped
-        agenda = [score(a + b, never) for a, b in zip(part, part[1:])]
-        places = [*range(len(part))]
-        while agenda and (best := min(agenda)) < never:
-            i = agenda.index(best)
-            merged = part[i] + part[i + 1]
-            if skipped and skipped(key, places[i], merged):
-                agenda[i] = never
-                continue
-            part[i] = merged
-            del part[i + 1], places[i + 1], agenda[i]
-            if i < len(agenda):
-                agenda[i] = score(merged + part[i + 1], never)
-            if i:
-                agenda[i - 1] = score(part[i - 1] + merged, never)
-        return places, part
-
-    def _merge_long(self, part: list[str | None], key: int) -> tuple[list[int], list[str]]:
-        """The same for any length, with a heap as the agenda."""
+        part: list[str | None] = [*unit.replace(SPACE, "\n").replace(" ", SPACE)]
         size, score, push = len(part), self.score.get, heapq.heappush
         left, right = [*range(-1, size - 1)], [*range(1, size + 1)]
         agenda: list[tuple[float, int, int, str]] = []
@@ -99,7 +89,7 @@ class MergeDropout:
             _, i, j, merged = heapq.heappop(agenda)
             if right[i] != j or part[i] is None or part[j] is None or part[i] + part[j] != merged:
                 continue
-            if self.threshold and self._skipped(key, i, merged):
+            if self.threshold and self._skipped(key, i, self.ids[merged]):
                 continue
             part[i], part[j] = merged, None
             before, after = left[i], right[j]
@@ -110,33 +100,101 @@ class MergeDropout:
                     push(agenda, (found, i, after, merged + part[after]))
             if before >= 0 and (found := score(part[before] + merged)) is not None:
                 push(agenda, (found, before, i, part[before] + merged))
-        places = [i for i, p in enumerate(part) if p is not None]
-        return places, [part[i] for i in places]
+        ids = []
+        for i, p in enumerate(part):
+            if p in self.ids:
+                ids.append(self.ids[p].to_bytes(4, "little"))
+            elif p is not None:  # a character without a piece
+                ids += [self.bytes[b] for b in unit[i].encode()]
+        return b"".join(ids)
+
+    def _merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The piece that each pair of neighbours makes, or ``none``."""
+        pair = a.astype(np.int64) * (self.none + 1) + b
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], self.none)
+
+    def segment_short(self, units: list[str], keys: list[int]) -> list[bytes]:
+        """What ``segment`` gives for each of many short units. Each has a row
+        with the scores of its pairs of neighbours as its agenda, and every
+        pass takes the best merge of each row."""
+        none, lengths = self.none, np.array([len(u) for u in units])
+        n, width = len(units), int(lengths.max())
+        inside = np.arange(width) < lengths[:, None]
+        # Two more columns stand for the ends of a unit: the last one is left of column 0.
+        part = np.full((n, width + 2), none)
+        part[:, :width][inside] = self.of_char[np.frombuffer("".join(units).encode("utf-32-le"), "<u4")]
+        plain = ~((part[:, :width] == none) & inside).any(axis=1)
+        left = np.tile(np.arange(-1, width + 1), (n, 1))
+        right = left + 2
+        merged = np.full((n, width + 2), none)
+        merged[:, :width] = self._merge(part[:, :width], part[:, 1 : width + 1])
+        score = self.scores[merged]
+        rows, key = np.flatnonzero(plain), np.array(keys)
+        while len(rows):
+            at = (score if len(rows) == n else score[rows]).argmin(axis=1)
+            more = score[rows, at] < np.inf
+            rows, at = rows[more], at[more]
+            r, i, new = rows, at, merged[rows, at]
+            if self.threshold:
+                skipped = self._skipped(key[r], i, new)
+                score[r[skipped], i[skipped]] = np.inf
+                r, i, new = r[~skipped], i[~skipped], new[~skipped]
+            j, before = right[r, i], left[r, i]
+            after = right[r, j]
+            part[r, i], part[r, j], score[r, j] = new, none, np.inf
+            right[r, i], left[r, after] = after, i
+            for place, a, b in ((i, new, part[r, after]), (before, part[r, before], new)):
+                merged[r, place] = found = self._merge(a, b)
+                score[r, place] = self.scores[found]
+        whole = part[:, :width] != none
+        ids = part[:, :width][whole].astype("<i4").tobytes()
+        ends = (4 * whole.sum(axis=1).cumsum()).tolist()
+        out = [ids[a:b] for a, b in zip([0, *ends], ends)]
+        for i in np.flatnonzero(~plain).tolist():
+            out[i] = self.segment(units[i], keys[i])
+        return out
+
+    def _learn(self, new: list[tuple[str, int]]) -> None:
+        """Segment units, each with its key, and remember them."""
+        new.sort(key=lambda u: len(u[0]))  # rows of a pass are of like length
+        short = bisect.bisect_right(new, SHORT, key=lambda u: len(u[0]))
+        for i in range(0, short, _ROWS):
+            units, keys = map(list, zip(*new[i : min(i + _ROWS, short)]))
+            for unit, key, ids in zip(units, keys, self.segment_short(units, keys)):
+                self.known[key][unit] = ids
+        for unit, key in new[short:]:
+            self.known[key][unit] = self.segment(unit, key)
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> Iterator[bytes]:
+        """Ids of each text under its key. Units that are new under their key
+        are segmented together, a block of texts at a time."""
+        ends = np.cumsum([len(t) for t in texts]) // _BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            units = [_UNIT.findall(" " + t) for t in texts[a:b]]
+            new: dict[int, set[str]] = {}
+            for key in set(keys[a:b]):
+                if len(self.known.setdefault(key, {})) > CACHED_WORDS:
+                    self.known[key].clear()
+                new[key] = set()
+            for key, found in zip(keys[a:b], units):
+                new[key].update(set(found).difference(self.known[key]))
+            self._learn([(u, key) for key, found in new.items() for u in found])
+            for key, found in zip(keys[a:b], units):
+                yield b"".join(map(self.known[key].__getitem__, found))
+            for key, found in new.items():  # long units are not worth their memory
+                for unit in found:
+                    if len(unit) > SHORT:
+                        del self.known[key][unit]
 
     def encode(self, text: str, key: int = 0) -> bytes:
-        if key not in self.known:
-            self.known[key] = KnownUnits(self, key)
-        return b"".join(map(self.known[key].__getitem__, _UNIT.findall(" " + text)))
+        return next(self.encode_all([text], [key]))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
 
 
-class KnownUnits(dict):
-    """Ids of the short units seen under one key, up to a fixed number."""
-
-    def __init__(self, encoder: MergeDropout, key: int):
-        self.encoder, self.key = encoder, key
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = self.encoder.segment(unit, self.key)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(unit) < 64:
-            self[unit] = ids
-        return ids
-
-
 _encoders: dict[tuple[int, float], MergeDropout] = {}
 
 
@@ -161,11 +219,10 @@ def encode_documents(
         for batch in batches:
             variants_of = batch.column(1).to_pylist()
             for first, part in pieces(batch.column(2)):
-                found, good = [], []
-                for i, text in enumerate(part.to_pylist(), first):
-                    ids = encoder.encode(text, zlib.crc32(b"%d/%d" % (seed, variants_of[i])))
-                    found.append(ids)
-                    good.append(encoder.decode(np.frombuffer(ids, "<i4").tolist()) == text)
+                texts = part.to_pylist()
+                keys = [zlib.crc32(b"%d/%d" % (seed, v)) for v in variants_of[first : first + len(texts)]]
+                found = list(encoder.encode_all(texts, keys))
+                good = [encoder.decode(np.frombuffer(ids, "<i4").tolist()) == text for ids, text in zip(found, texts)]
                 n = np.array([len(ids) // 4 for ids in found])
                 offsets = pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32))
                 ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), "<i4")))

@@ -63,10 +63,9 @@ def test_merge_dropout_decodes_to_the_text():
         assert {dropping.decode(ids(v)) for v in variants} == {text} and (len(variants) > 1 or len(text) < 10)
         assert dropping.encode(text, 1) == merge_dropout.MergeDropout(model, 0.3).encode(text, 1)
     assert dropping.decode(ids(dropping.encode("▁ \x00"))) == "▁ \x00"
-    for unit in ["▁segmentation", "▁aaaaaaaaaaa", "ß🙂x", "a", "▁internationalisation's"]:
-        for k in range(20):  # both kinds of agenda merge alike
-            short, long = dropping._merge_short([*unit], k), dropping._merge_long([*unit], k)
-            assert short == long
+    units = [" segmentation", " aaaaaaaaaaa", "ß🙂x", "a", "▁x", "\n", " internationalisation's"] * 20
+    keys = [i * 2**25 for i in range(len(units))]  # many at a time or one by one, they merge alike
+    assert dropping.segment_short(units, keys) == [*map(dropping.segment, units, keys)]
 
 
 def test_nearest_vectors_reach_the_recall(spark):
