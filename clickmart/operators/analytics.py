@@ -364,3 +364,13 @@ def monthly_event_rollup(fact_daily_events: DataFrame, dim_date: DataFrame) -> D
         .groupBy("year", "month", "month_name", "event_type")
         .agg(F.sum("total_events").cast("long").alias("total_events"), F.count("*").alias("days"))
     )
+
+
+def parent_category_weekly(labelled: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Weekly funnel per parent label, by calendar year and ISO week."""
+    return (
+        parent_category_daily(labelled, None, None)
+        .join(dim_date.select("date_key", "year", "week_of_year"), "date_key")
+        .groupBy("year", "week_of_year", "parent_category")
+        .agg(*[F.sum(m).alias(m) for m in FUNNEL_METRICS], F.count("*").alias("days"))
+    )

@@ -395,3 +395,25 @@ def check_keys(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def hot_key_report(raw_events: DataFrame) -> DataFrame:
+    """Per batch, the visitor and the item on most raw rows, repeats
+    included; ties go to the smaller id. NULL ids only count as rows."""
+
+    def top(column: str, name: str) -> DataFrame:
+        rows = F.col("rows")
+        ranked = F.when(F.col(column).isNotNull(), F.struct((-rows).alias("rank"), F.col(column).alias("id")))
+        most = F.coalesce(-F.col("best.rank"), F.lit(0))
+        return (
+            raw_events.groupBy("ingestion_date", column)
+            .agg(F.count("*").alias("rows"))
+            .groupBy("ingestion_date")
+            .agg(F.sum("rows").alias("raw_rows"), F.min(ranked).alias("best"))
+            .select(
+                "ingestion_date", "raw_rows", F.col("best.id").alias(f"top_{name}"),
+                most.alias(f"{name}_rows"), (most / F.col("raw_rows")).alias(f"{name}_share"),
+            )
+        )
+
+    return top("visitorid", "visitor").join(top("itemid", "item").drop("raw_rows"), "ingestion_date")

@@ -99,7 +99,7 @@ def _winner_order(*leading: Column) -> Column:
     )
 
 
-def _checked_property_keys(raw_properties: DataFrame) -> DataFrame:
+def checked_property_keys(raw_properties: DataFrame) -> DataFrame:
     return raw_properties.withColumn(
         "itemid",
         fail_when(
@@ -116,7 +116,7 @@ def property_batch_winners(raw_properties: DataFrame, check_keys: bool = True) -
     A NULL itemid or property raises unless ``check_keys`` is off (for
     audits that count such rows instead).
     """
-    rows = _checked_property_keys(raw_properties) if check_keys else raw_properties
+    rows = checked_property_keys(raw_properties) if check_keys else raw_properties
     win = (
         rows
         .groupBy("itemid", "property", "ingestion_date")
@@ -151,7 +151,7 @@ def stage_item_properties(raw_properties: DataFrame) -> DataFrame:
     aggregation with map-side partial maxima does the whole history.
     """
     win = (
-        _checked_property_keys(raw_properties)
+        checked_property_keys(raw_properties)
         .groupBy("itemid", "property")
         .agg(F.max(_winner_order(F.col("ingestion_date").alias("load_order"))).alias("w"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.columns import ADD_TO_CART, ALL, UNCATEGORIZED, VIEW
 from clickmart.operators import analytics as A
-from clickmart.operators import hierarchy, marts, quality, reports
+from clickmart.operators import behaviour, hierarchy, history, marts, quality, reports
 from clickmart.plans.dashboard import dashboard_long
 from clickmart.plans.marts import MartSet
 from clickmart.sources.tables import RawFeeds
@@ -221,6 +221,35 @@ def check_category_values(spark, source_dir) -> DataFrame:
     return quality.category_value_violations(RawFeeds.read(spark, source_dir).item_properties)
 
 
+# ---- visitors and item history ---------------------------------------------------
+
+
+def visitor_funnel_by_day(spark, source_dir) -> DataFrame:
+    return behaviour.visitor_funnel_by_day(_marts(spark, source_dir).stg_events)
+
+
+def visitor_sessions(spark, source_dir, gap_minutes: int = 30) -> DataFrame:
+    return behaviour.visitor_sessions(_marts(spark, source_dir).stg_events, gap_minutes)
+
+
+def visitor_retention(spark, source_dir) -> DataFrame:
+    return behaviour.visitor_retention(_marts(spark, source_dir).stg_events)
+
+
+def parent_category_weekly(spark, source_dir) -> DataFrame:
+    m = _marts(spark, source_dir)
+    return A.parent_category_weekly(_labelled(m), m.dim_date)
+
+
+def item_availability_timeline(spark, source_dir) -> DataFrame:
+    m = _marts(spark, source_dir)
+    return history.item_availability_timeline(m.fact_item_daily, m.raw.item_properties)
+
+
+def item_property_history(spark, source_dir) -> DataFrame:
+    return history.item_property_history(RawFeeds.read(spark, source_dir).item_properties)
+
+
 # ---- audits -------------------------------------------------------------------
 
 
@@ -254,6 +283,10 @@ def dedup_report(spark, source_dir) -> DataFrame:
     return reports.dedup_report(RawFeeds.read(spark, source_dir).events)
 
 
+def hot_key_report(spark, source_dir) -> DataFrame:
+    return reports.hot_key_report(RawFeeds.read(spark, source_dir).events)
+
+
 def event_type_spellings(spark, source_dir) -> DataFrame:
     return reports.event_type_spellings(RawFeeds.read(spark, source_dir).events)
 
