@@ -1,18 +1,20 @@
 """All dashboard panels under one set of filters.
 
-The labelled item facts feed seven panels, so they are computed once and
-persisted (memory, spilling to disk, rebuilt from lineage if an executor
-is lost) instead of being rejoined per panel.
+Whole dashboards compute the facts and the item dimension once, hold them
+while the panels run, and release them: the panels themselves are small.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import ADD_TO_CART, ALL, UNCATEGORIZED, VIEW, midnight
 from clickmart.operators import analytics as A
+from clickmart.session import checkpoint_root
+from clickmart.sources.warehouse import Warehouse
 
 
 def dashboard(
@@ -29,9 +31,7 @@ def dashboard(
     Panels the dashboard pins to a fixed pattern (unique visitors, daily
     conversion, funnel, reach) keep their defaults here, as on screen.
     """
-    labelled = A.labelled_item_facts(fact_item_daily, dim_item, lo, hi).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    labelled = A.labelled_item_facts(fact_item_daily, dim_item, lo, hi)
     return {
         "events_by_day": A.events_by_day(fact_daily_events, lo, hi, types),
         "unique_visitors_by_day": A.unique_visitors_by_day(fact_daily_events, lo, hi, VIEW),
@@ -51,6 +51,17 @@ def dashboard(
     }
 
 
+def _held(result: Callable[..., DataFrame], *marts: DataFrame) -> DataFrame:
+    """``result`` of the marts, each computed once and released after."""
+    checkpoint_root(marts[0].sparkSession)
+    marts = [m.persist() for m in marts]
+    try:
+        return result(*marts).checkpoint()
+    finally:
+        for m in marts:
+            m.unpersist()
+
+
 def _long(panel: str, df: DataFrame, time, metric, value) -> DataFrame:
     return df.select(
         F.lit(panel).alias("panel"),
@@ -74,7 +85,13 @@ def dashboard_long(
     Ranking panels put the item id in ``metric``; selector lists put the
     option in ``metric`` with no time or value.
     """
-    p = dashboard(fact_daily_events, fact_item_daily, dim_item, lo, hi, types, parents)
+    return _held(
+        lambda *marts: _all_long(dashboard(*marts, lo, hi, types, parents)),
+        fact_daily_events, fact_item_daily, dim_item,
+    )
+
+
+def _all_long(p: dict[str, DataFrame]) -> DataFrame:
     c = F.col
     parts = [
         _long("events_by_day", p["events_by_day"], c("time"), c("metric"), c("total_events")),
@@ -95,3 +112,34 @@ def dashboard_long(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def stored_between(wh: Warehouse, fact: str, lo, hi) -> DataFrame:
+    """Days ``lo`` to ``hi`` of a stored fact; other partitions stay unread."""
+    return wh.read(fact).where(F.col("date_key").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+
+
+def warehouse_panels(
+    spark: SparkSession, warehouse_dir: str, lo=A.DEFAULT_LO, hi=A.DEFAULT_HI, types=(VIEW,), parents=ALL
+) -> DataFrame:
+    """All panels from the marts stored in a warehouse folder, as one table
+    (panel, time, metric, value).
+
+    ``metric`` is the item id for rankings and NULL for panels with a single
+    series; ``value`` is the number of purchases for best sellers.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+
+    def panels(*marts: DataFrame) -> DataFrame:
+        out = None
+        for name, df in dashboard(*marts, lo, hi, types, parents).items():
+            if name.startswith("list_"):
+                continue
+            first = lambda *names: next((F.col(n) for n in names if n in df.columns), None)
+            value = first("value", "total_events", "visitors", "transactions")
+            part = _long(name, df, first("time"), first("metric", "item_id"), value)
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    facts = [stored_between(wh, name, lo, hi) for name in ("fact_daily_events", "fact_item_daily")]
+    return _held(panels, *facts, wh.read("dim_item"))

@@ -5,8 +5,9 @@ import os
 from clickmart.functions.columns import ALL
 from clickmart.operators import analytics as A
 from clickmart.operators import marts
+from clickmart.plans import incremental, jobs
 from clickmart.plans import queries as q
-from clickmart.plans.dashboard import dashboard
+from clickmart.plans.dashboard import dashboard, stored_between, warehouse_panels
 from clickmart.plans.marts import MartSet
 
 
@@ -46,3 +47,28 @@ def test_dashboard_panels_equal_the_single_panels(spark, data_dir):
     counts = {r["panel"]: r["count"] for r in long.groupBy("panel").count().collect()}
     assert counts["total_views"] == 1
     assert counts["events_by_day"] == A.events_by_day(m.fact_daily_events).count()
+
+
+def test_panels_of_a_stored_warehouse(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = jobs.landed_warehouse(spark, folder, "panels")
+    incremental.refresh_marts(spark, wh, incremental.raw_batches(wh))
+    rows = {}
+    for r in warehouse_panels(spark, wh.root).collect():
+        rows.setdefault(r["panel"], set()).add((r["time"] and str(r["time"])[:10], r["metric"], r["value"]))
+    assert len(rows) == 11
+    for name, metric, value in [
+        ("events_by_day", "metric", "total_events"), ("unique_visitors_by_day", "metric", "visitors"),
+        ("event_type_distribution", "metric", "value"), ("total_views", None, "value"),
+        ("conversion_by_day", None, "value"), ("funnel_by_day", "metric", "value"),
+        ("top_selling_items", "item_id", "transactions"), ("lowest_conversion_items", "metric", "value"),
+        ("visitors_and_item_reach", "metric", "value"),
+    ]:
+        single = [r.asDict() for r in getattr(q, name)(spark, folder).collect()]
+        assert rows[name] == {
+            (r.get("time") and str(r["time"])[:10], metric and str(r[metric]), r[value]) for r in single
+        }, name
+    day = stored_between(wh, "fact_item_daily", "2015-06-01", "2015-06-02")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_key" in plan
+    assert spark._jsc.sc().getPersistentRDDs().size() == 0
