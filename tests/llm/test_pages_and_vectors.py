@@ -68,6 +68,23 @@ def test_merge_dropout_decodes_to_the_text():
     assert dropping.segment_short(units, keys) == [*map(dropping.segment, units, keys)]
 
 
+def test_encoding_a_table(spark, monkeypatch):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(merge_dropout, "_BLOCK", 50)
+    with open(model, "rb") as f:
+        encoder = merge_dropout.MergeDropout(f.read(), 0.1)
+    texts = ["", "some words " * 9, "x" * 200, "other words", "", "▁ " + "long" * 30]
+    assert [*encoder.encode_all(texts, [1, 2, 1, 2, 1, 2])] == [encoder.encode(t, k) for t, k in zip(texts, [1, 2] * 3)]
+    assert [*encoder.encode_all([], [])] == []
+
+    rows = [(i, t, "a") for i, t in enumerate([None, *texts, *texts])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, variant string")
+    out = {r["doc_id"]: r for r in merge_dropout.encode_documents(docs, model).collect()}
+    assert len(out) == len(rows) and all(r["lossless"] and r["n_ids"] == len(r["ids"]) for r in out.values())
+    assert out[0]["ids"] == out[1]["ids"] and out[0]["n_ids"] == 1
+    assert merge_dropout.encode_documents(docs.limit(0), model).count() == 0
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype("float32")
