@@ -60,6 +60,7 @@ def test_panels_of_a_stored_warehouse(spark, data_dir):
     for name, metric, value in [
         ("events_by_day", "metric", "total_events"), ("unique_visitors_by_day", "metric", "visitors"),
         ("event_type_distribution", "metric", "value"), ("total_views", None, "value"),
+        ("total_add_to_cart", None, "value"), ("total_transactions", None, "value"),
         ("conversion_by_day", None, "value"), ("funnel_by_day", "metric", "value"),
         ("top_selling_items", "item_id", "transactions"), ("lowest_conversion_items", "metric", "value"),
         ("visitors_and_item_reach", "metric", "value"),
