@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -64,8 +65,23 @@ def test_merge_dropout_decodes_to_the_text():
         assert dropping.encode(text, 1) == merge_dropout.MergeDropout(model, 0.3).encode(text, 1)
     assert dropping.decode(ids(dropping.encode("▁ \x00"))) == "▁ \x00"
     units = [" segmentation", " aaaaaaaaaaa", "ß🙂x", "a", "▁x", "\n", " internationalisation's"] * 20
-    keys = [i * 2**25 for i in range(len(units))]  # many at a time or one by one, they merge alike
-    assert dropping.segment_short(units, keys) == [*map(dropping.segment, units, keys)]
+    rng = random.Random(4)
+    skips = [tuple(t for t in range(3 * len(u)) if rng.random() < 0.3) for u in units]  # many at a time or one by one, they merge alike
+    assert dropping.segment_short(units, skips) == [*map(dropping.segment, units, skips)]
+
+
+def test_every_occurrence_of_a_word_is_drawn_anew():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        encoder = merge_dropout.MergeDropout(f.read(), 0.1)
+    word, n, rng = " segmentation", 20_000, random.Random(6)
+    drawn = Counter(encoder.segment(word, {t for t in range(40) if rng.random() < 0.1})[0] for _ in range(n))
+    ids = np.frombuffer(encoder.encode((word * n)[1:], 7), "<i4")
+    starts = [i for i, p in enumerate(ids.tolist()) if encoder.text[p].startswith(b" ")]
+    found = Counter(part.tobytes() for part in np.split(ids, starts[1:]))
+    assert found.total() == n and len(found) > 20
+    assert all(abs(found[k] - drawn[k]) < 0.02 * n for k in found | drawn)  # as if each merge were drawn by itself
+    assert len({encoder.encode(word[1:], k) for k in range(2000)}) > 20
+    assert len({encoder.encode("x" * 60, k) for k in range(50)}) > 20  # a long unit
 
 
 def test_encoding_a_table(spark, monkeypatch):
