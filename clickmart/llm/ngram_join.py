@@ -55,11 +55,12 @@ def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _members(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, key, n) per document, and the rarity sketch in slices."""
+    """(doc_id, row, key, n) per document, and the rarity sketch in slices.
+    ``row`` is a hash of the id and the text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
-        names = ["doc_id", "key", "n", "slice", "counts"]
+        names = ["doc_id", "row", "key", "n", "slice", "counts"]
         for batch in batches:
             keys, sizes = [], []
             for s in _sets(batch.column(1), words):
@@ -68,17 +69,18 @@ def _members(docs: DataFrame, words: int) -> DataFrame:
                 sizes.append(len(s))
             none = pa.nulls(len(keys))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names
+                [batch.column(0), batch.column(2), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names
             )
         if not counts.any():
             return
         none = pa.nulls(SLICES).cast(pa.int64())
         parts = [c.tobytes() for c in np.minimum(counts, 65535).astype("<u2").reshape(SLICES, -1)]
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names
+            [none, none, none, none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names
         )
 
-    return stored(docs.mapInArrow(run, "doc_id long, key long, n long, slice int, counts binary"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text"))
+    return stored(rows.mapInArrow(run, "doc_id long, row long, key long, n long, slice int, counts binary"))
 
 
 def _rarity(members: DataFrame) -> np.ndarray:
@@ -279,21 +281,12 @@ def _verify(percent: int):
     return run
 
 
-def link_documents(
-    docs: DataFrame, *, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Group documents whose ``words``-word shingle sets have a Jaccard
-    similarity of at least ``percent`` / 100, directly or through others.
-
-    Words are lower-cased (A-Z). A text of fewer words is one shingle. A
-    NULL text or one without words has no shingles and links with nothing.
-    Returns (doc_id, n_shingles, component_id), one row per input row;
-    component_id is the smallest doc_id of the group. Repeated rows are
-    copies of each other. Shingles and sets are told apart by 64-bit hashes.
-    """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, row, n, first) per document (doc_id, text); first has the
+    smallest doc_id of the group and the row that it belongs to, and is NULL
+    for documents without words."""
     found = _members(docs, words)
-    members = found.where("slice is null").select("doc_id", "key", "n")
+    members = found.where("slice is null").select("doc_id", "row", "key", "n")
     features = _features(docs, words, percent, _rarity(found))
     posts = features.select("key", "n", "prefix").mapInArrow(_post, "token long, key long, n int, at int")
     pairs = (
@@ -319,19 +312,46 @@ def link_documents(
         .mapInArrow(_verify(percent), "a long, b long")
     )
     joined = components(links).toDF("key", "root")
-    least = members.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    least = members.where("key is not null").groupBy("key").agg(F.min(place).alias("least"))
     least = stored(least.join(joined, "key", "left").withColumn("root", F.coalesce("root", "key")))
-    group = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = stored(least.join(group, "root").select("key", "component_id"))
-    return members.join(named, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    group = least.groupBy("root").agg(F.min("least").alias("first"))
+    named = stored(least.join(group, "root").select("key", "first"))
+    return members.join(named, "key", "left").select("doc_id", "row", "n", "first")
+
+
+def link_documents(
+    docs: DataFrame, *, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Group documents whose ``words``-word shingle sets have a Jaccard
+    similarity of at least ``percent`` / 100, directly or through others.
+
+    Words are lower-cased (A-Z). A text of fewer words is one shingle. A
+    NULL text or one without words has no shingles and links with nothing.
+    Returns (doc_id, n_shingles, component_id), one row per input row;
+    component_id is the smallest doc_id of the group. Repeated rows are
+    copies of each other. Shingles and sets are told apart by 64-bit hashes.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return _linked(docs, words, percent).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id")
     )
 
 
 def drop_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group that ``link_documents`` finds: the one
-    with the smallest doc_id, once. Documents without words all stay."""
-    groups = link_documents(docs, words=words, percent=percent)
-    gone = stored(groups.where("doc_id > component_id").select("doc_id").distinct())
-    left = docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti")
+    with the smallest doc_id, once. Documents without words all stay.
+
+    Rows are told apart by doc_id and text, so an id may have several texts.
+    """
+    found = _linked(docs.select("doc_id", "text"), words, percent).where("first is not null")
+    marked = stored(
+        found.groupBy("row").agg(F.max(F.col("row") != F.col("first.row")).alias("gone"), F.count("*").alias("copies"))
+        .where("gone or copies > 1").select(F.col("row").alias("_row"), "gone")
+    )
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    left = rows.join(marked.hint("shuffle_hash"), "_row", "left_anti")
+    repeated = marked.where("not gone")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
     return left.select(*docs.columns)

@@ -74,6 +74,14 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join(str(rng.random()) for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, b), (3, c), (None, c), (4, None), (4, None), (None, a + " x")]
+    kept = ngram_join.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (1, b), (3, c), (4, None), (4, None)])
+
+
 def test_repeated_windows_match_a_count_of_all(docs):
     length, count, words = 35, Counter(), {i: t.encode().split() for i, t in texts(docs).items()}
     windows = {i: [b" ".join(w[a : a + length]) for a in range(len(w) - length + 1)] for i, w in words.items()}
