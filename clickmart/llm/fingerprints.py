@@ -3,7 +3,8 @@
 Every run of ``GRAM`` characters is hashed; of each ``WINDOW`` consecutive
 hashes the smallest is kept, the rightmost of equals, with its position.
 Two texts that share ``GRAM + WINDOW - 1`` characters in a row therefore
-always share a hash.
+always share a hash. Windows may reach over the ends of a text, so those that
+begin or end with the same ``GRAM`` characters share one too, however short.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.text import mix, rightmost_minima
 
-GRAM, WINDOW = 16, 64
+GRAM, WINDOW = 8, 16
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -29,11 +30,12 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     if not len(h):
         return h.astype("<u4"), np.zeros(0, np.int64)
     width = 1
-    while width < GRAM and len(h) > width:  # a text shorter than GRAM is one gram
+    while width < GRAM and len(h) > width:  # a text shorter than GRAM has shorter grams
         h = h[: len(h) - width] * np.uint64(pow(_MIX, width, 2**64)) + h[width:]
         width *= 2
     h = mix(h) >> np.uint64(32)
-    at = np.unique(rightmost_minima(h, WINDOW))
+    around = np.pad(h, WINDOW - 1, constant_values=2**32)  # above all hashes
+    at = np.unique(rightmost_minima(around, WINDOW)) - (WINDOW - 1)
     return h[at].astype("<u4"), at
 
 

@@ -152,6 +152,15 @@ def test_fingerprints_follow_the_next_document(docs):
     assert set(fingerprints.winnow(a)[0]) & set(fingerprints.winnow(b)[0])  # 79 shared characters
 
 
+def test_short_texts_are_like_their_edited_copies(spark):
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abcdefghij klmnop", k=rng.randrange(20, 150)))) for i in range(300)]
+    found = fingerprints.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(0 < r["near_edited"] < 1 for r in found)  # two thirds are equal
+    assert sum(r["near_edited"] for r in found) > 0.4 * len(found)
+    assert sum(r["near_next"] for r in found) < 0.01 * len(found)
+
+
 def test_quality_model_tells_held_out_documents_apart(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(80))
