@@ -86,21 +86,21 @@ def search(
     ``share`` of its different vectors with the smallest footrule distance, ties
     included, by cosine in double precision. Returns (query_id, rank,
     vec_id, score), ties to the smaller vec_id. Rows take no part if the
-    vector is NULL, zero, holds NULL or non-finite components, or differs
-    in length from the pivots; nor do rows without an id.
+    vector is NULL, zero, holds NULL or non-finite components, or has another
+    length than most; nor do rows without an id.
     """
     spark = vectors.sparkSession
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("query")
     )
+    lengths = rows.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n"), F.count_if("query"))
+    length, total, asked = lengths.orderBy(F.desc("n"), F.desc("length")).first() or (0, 0, 0)
+    rows = rows.where(F.size("embedding") == length)
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(4 * pivots).select("embedding").toArrow()["embedding"].to_pylist()
-    length = max(map(len, drawn), default=0)
-    distinct = list(dict.fromkeys(tuple(v) for v in drawn if len(v) == length))  # a copy of a pivot tells nothing new
+    distinct = list(dict.fromkeys(map(tuple, drawn)))  # a copy of a pivot tells nothing new
     chosen = np.array(distinct[:pivots]).reshape(-1, max(length, 1))
     shared = spark.sparkContext.broadcast(chosen / np.linalg.norm(chosen, axis=1, keepdims=True))
-    rows = rows.where(F.size("embedding") == length)
-    total, asked = rows.agg(F.count("*"), F.count_if("query")).first()
     shards, blocks = max(1, -(-total // SHARD)), max(1, -(-asked // QUERY_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -106,7 +106,7 @@ def test_nearest_vectors_reach_the_recall(spark):
     vectors = rng.normal(size=(1500, 16)).astype("float32")
     vectors[300:700] = vectors[0]  # many equal vectors: ties go to the smaller id
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] * 16), (5150, [1.0] * 3), (5200, [None] * 16), (None, [1.0] * 16)]
+    odd = [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] * 16), (5150, [1.0] * 3), (5250, [1.0] * 17), (5200, [None] * 16), (None, [1.0] * 16)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = {}
     for r in permutation_index.search(table, F.col("vec_id") % 50 == 0).collect():
