@@ -6,7 +6,8 @@ smoothed with a Gaussian over neighbouring lines, and a threshold of one
 standard deviation splits them into content and clutter. A region, the
 lines of one container element, is kept if any line of it is content.
 Elements whose name, role or class says that they are no article text
-(menus, forms, adverts, notices, reader comments) are left out before.
+(menus, forms, adverts, notices, reader comments) are left out before. A
+class never discards the page's article or main element, or one around it.
 """
 
 from __future__ import annotations
@@ -34,15 +35,31 @@ CLUTTER_NAMES = frozenset(
     "newsletter notice notices notification overlay pagination popup promo promotion related replies reply "
     "respond share sharing sidebar sidebars signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# What a class or id may say besides a clutter name: where it is, or what kind of box.
+PLAIN_NAMES = frozenset(
+    "site global main primary secondary top bottom left right mobile sticky fixed area bar box button buttons block "
+    "container form icons inner item items link links list message outer panel section slot text unit wrap "
+    "wrapper articles posts stories".split()
+)
+READER_NAMES = frozenset(["comment", "comment-body", "comment-content", "reply"])  # of articles written by readers
 CLUTTER_ROLES = frozenset(
     "navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(["article", "main"])
-_NAME = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def _names_clutter(name: str, inside_main: bool) -> bool:
+    """Whether a whole class name or id stands for clutter, as 'site-header'
+    or 'cookieNotice' do, but not 'entry-header' or 'has-sidebar'."""
+    words = set(_WORD.findall(_CAMEL.sub(" ", name).lower()))
+    if inside_main and "header" in words:  # of the article
+        return False
+    return not words.isdisjoint(CLUTTER_NAMES) and words <= CLUTTER_NAMES | PLAIN_NAMES
+
+
 def _is_clutter(tag: str, attrs: dict, inside_main: bool) -> bool:
     if tag in CLUTTER_TAGS or (tag == "header" and not inside_main):
         return True
@@ -50,8 +67,10 @@ def _is_clutter(tag: str, attrs: dict, inside_main: bool) -> bool:
         return False
     if "hidden" in attrs or (attrs.get("role") or "").strip().lower() in CLUTTER_ROLES:
         return True
-    names = " ".join(filter(None, (attrs.get("class"), attrs.get("id"))))
-    return bool(names) and not CLUTTER_NAMES.isdisjoint(_NAME.findall(_CAMEL.sub(" ", names).lower()))
+    names = " ".join(filter(None, (attrs.get("class"), attrs.get("id")))).split()
+    if tag in MAIN:
+        return tag == "article" and not READER_NAMES.isdisjoint(names)
+    return tag != "header" and any(_names_clutter(name, inside_main) for name in names)
 
 
 class PageLines(HTMLParser):
@@ -77,7 +96,7 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.skipping:
             name, firm = self.skipping
-            if (tag in MAIN and not firm) or (name == "p" and tag in BLOCKS):
+            if (tag in MAIN and not firm and not _is_clutter(tag, dict(attrs), False)) or (name == "p" and tag in BLOCKS):
                 self.skipping = None  # the clutter element was never closed
             else:
                 self.depth += tag == name and tag not in VOID
@@ -86,7 +105,9 @@ class PageLines(HTMLParser):
         if tag not in VOID and _is_clutter(tag, named, self.main > 0):
             if tag in BLOCKS:
                 self.flush()
-            self.skipping, self.depth = (tag, tag in MAIN or self.main > 0), 1
+            # A story inside ends the skipping, but inside an article, other articles are no part of it.
+            by_tag = tag in CLUTTER_TAGS and self.main > 0
+            self.skipping, self.depth = (tag, tag in MAIN or by_tag or any(t == "article" for t, _ in self.open)), 1
             return
         if tag in BLOCKS:
             self.flush()

@@ -35,6 +35,22 @@ def test_odd_pages(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>Story</p></article>', "Title\nStory"),
+    ('<article><div class="header"><h1>Title</h1></div><p>Story</p></article>', "Title\nStory"),
+    ('<main class="has-sidebar"><p>Story</p></main>', "Story"),
+    ('<article class="post comments-open"><p>Story</p></article>', "Story"),
+    ('<article class="widget"><p>Story</p></article>', "Story"),
+    ('<main><div class="widget"><article><p>Story</p></article></div></main>', "Story"),
+    ('<div class="content-sidebar"><p>Story</p></div>', "Story"),
+    ('<article><p>Story</p><div class="related-posts"><article><p>Other</p></article></div></article>', "Story"),
+    ('<article><p>Story</p></article><ol id="comments"><li><article class="comment-body"><p>Reply</p></article></ol>', "Story"),
+    ('<div class="site-header">Site</div><div class="cookieNotice">Cookies</div><p>Story</p><div id="ad-slot-1">Buy</div>', "Story"),
+])
+def test_class_names_discard_clutter_only(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_archives_read_back_whole(spark, scratch_dir):
     rng = random.Random(1)
     rows = [(i, f"http://site.example/{i}", rng.choice(["same", "", None, f"<p>page {i} é</p>" * 50])) for i in range(80)]
