@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import fingerprints, html_text, merge_dropout, ngram_join, packing, permutation_index, quality, repeats, sharding, warc
+from clickmart.llm import (
+    fingerprints, html_text, katz, lexical_search, merge_dropout, ngram_join, packing, permutation_index, quality, repeats,
+    sharding, vector_clusters, warc,
+)
 from clickmart.session import work_dir
 
 
@@ -73,3 +76,20 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, source_dir, "embeddings")
     return permutation_index.search(vectors, F.col("vec_id") % 50 == 0)
+
+
+def ranked_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document under a model learnt from four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scores = katz.score_texts(_table(spark, source_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def cluster_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds of k-means."""
+    return vector_clusters.cluster_vectors(_table(spark, source_dir, "embeddings"))

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 _BLOCK = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes that separate terms: ASCII other than letters and digits.
+NOT_IN_TERMS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _rng = np.random.default_rng(20_240_601)
@@ -51,9 +53,10 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the offsets of each text's words."""
-    ink = ~_SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the offsets of each text's words;
+    ``gaps`` marks the bytes between words."""
+    ink = ~gaps[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate([[True], ~ink[:-1]]) if len(data) else ink
