@@ -115,9 +115,10 @@ def shard_documents(
         rows.groupBy(*KEY).agg(F.sum("size").alias("weight"))
         .withColumn("class", F.expr(f"shiftleft(shiftright(weight, {low_bits}), {low_bits})"))
     )
-    found = groups.groupBy("class").agg(F.count("*").alias("n"), F.avg("weight").alias("mean")).collect()
+    found = groups.groupBy("class").agg(F.count("*").alias("n"), F.avg("weight").alias("mean"), F.max("weight").alias("largest")).collect()
     found.sort(key=lambda r: -r["class"])
-    classes = [(r["mean"], r["n"]) for r in found]
+    # Every group counts as the largest of its class, so that no shard is overfull.
+    classes = [(r["mean"] if shards else r["largest"], r["n"]) for r in found]
     runs = pack_evenly(classes, shards) if shards else pack(classes, capacity)
     plan = []
     for r, own in zip(found, runs):

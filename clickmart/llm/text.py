@@ -124,6 +124,16 @@ def pieces(column: pa.Array, rows: int = 500) -> Iterator[tuple[int, pa.Array]]:
         yield i, column.slice(i, rows)
 
 
+def pieces_of_bytes(column: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
+    """A column in slices of up to ``size`` bytes, or of one longer text."""
+    ends, at = column_bytes(column)[1][1:], 0
+    while at < len(column):
+        start = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, start + size, "right")))
+        yield at, column.slice(at, stop - at)
+        at = stop
+
+
 def rightmost_minima(values: np.ndarray, window: int) -> np.ndarray:
     """For each window of consecutive values, the position of its minimum,
     the rightmost one of equals. One doubling pass per power of two."""

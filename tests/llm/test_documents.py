@@ -1,10 +1,15 @@
 """Document operators against brute force, on texts made up for the tests."""
 
 import hashlib
+import os
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clickmart.llm import fingerprints, ngram_join, packing, quality, repeats, sharding
 
@@ -114,14 +119,51 @@ def test_packing_places_every_piece_once(spark, docs):
     assert len(sequences) <= len(plain)
 
 
-def test_word_ids_are_those_of_the_whole_text():
-    import os
-
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        words = packing.WordIds(f.read())
-    for text in ["It's a Test, ÉCOLE.", "don't stop... I'LL", "Ünï İstanbul ΣΑΣ", "a1b2 3.14, x_y", "日本 é   z"]:
-        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
-        assert b"".join(map(words.__getitem__, text.encode().split())) == packing.np.array(ids, "<u4").tobytes()
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_pieces_are_those_of_whole_texts(spark, docs, tokenizer):
+    odd = ["It's a Test, ÉCOLE.", "don't stop... I'LL", "Ünï İstanbul ΣΑΣ ß", "a1b2 3.14, x_y", "日本 é   z", "ªº µ", None, "", " \n", "w." * 300]
+    odd = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(odd)] + [(10_000, odd[0])], "doc_id long, text string")
+    rows = docs.select("doc_id", "text").union(odd)
+    expected = []
+    for doc_id, text in rows.collect():
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected += [(doc_id, i, at, len(ids[at : at + 50]), zlib.crc32(ids[at : at + 50].tobytes())) for i, at in enumerate(range(0, len(ids), 50))]
+    got = packing.pack_documents(rows, length=50).select("doc_id", "piece", "start", "length", "ids_crc32")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_no_sequence_is_overfull_in_any_lot(spark, monkeypatch):
+    """Texts longer than half a sequence need one each, in every lot; all are copies of one row."""
+    monkeypatch.setattr(packing, "LOT", 64)
+    rows = packing.pack_documents(spark.range(400).select(F.lit(1).alias("doc_id"), F.lit("a " * 39).alias("text")), length=64)
+    filled = rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert len(filled) == 400 and {r["n"] for r in filled} == {40}
+
+
+def test_crossover_beats_best_fit():
+    won = 0
+    for seed in range(40):
+        rng = random.Random(seed)
+        sizes, plain = [rng.randint(20, 100) for _ in range(60)], []
+        packing.best_fit(sorted(range(len(sizes)), key=lambda i: -sizes[i]), sizes, plain, 150)
+        bins = packing.evolve(sizes, 150, [plain], 0, 300)
+        assert sorted(i for b in bins for i in b) == list(range(len(sizes)))
+        assert max(sum(sizes[i] for i in b) for b in bins) <= 150
+        won += len(bins) < len(plain)
+    assert won > 3
+
+
+def test_shards_keep_within_their_capacity(spark):
+    """Texts of many close sizes; only a group that is larger itself may pass the capacity."""
+    rows = [(i, "x" * (3000 + 7 * i)) for i in range(300)] + [(1000 + i, "copy" * 2000) for i in range(9)]
+    shards = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=32_776)
+    filled = {r["shard"]: (r["bytes"], r["texts"]) for r in shards.groupBy("shard").agg(
+        F.sum("size").alias("bytes"), F.count_distinct("text_crc32").alias("texts")).collect()}
+    assert [t for n, t in filled.values() if n > 32_776] == [1]
 
 
 def test_shards_are_even_and_keep_copies_together(docs):
