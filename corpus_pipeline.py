@@ -14,22 +14,35 @@ from clickmart.llm import ngram_join, packing, quality, repeats
 from clickmart.session import work_dir
 
 
+def apart(docs: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """The documents with all columns beyond doc_id and text in one, so that
+    no stage mistakes them for its own, and the names of its columns."""
+    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*rest).alias("_rest") if rest else F.lit(None).alias("_rest")), ("doc_id", "_rest")
+
+
+def together(found: DataFrame, docs: DataFrame, **changed) -> DataFrame:
+    """The columns of ``docs`` again, with those in ``changed`` replaced."""
+    own = lambda i, c: F.col(c) if c in ("doc_id", "text") else F.col(f"_rest.c{i}")
+    return found.select(*[(changed[c] if c in changed else own(i, c)).alias(c) for i, c in enumerate(docs.columns)])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labels, draws."""
     model = quality.fit(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return quality.select_quality(docs, model, keep=tuple(docs.columns)).where("kept").select(*docs.columns)
+    rows, keep = apart(docs)
+    return together(quality.select_quality(rows, model, keep=("text", *keep)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its 5-word shingles."""
-    return ngram_join.drop_duplicates(docs)
+    return together(ngram_join.drop_duplicates(apart(docs)[0]), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that repeat."""
-    rest = tuple(c for c in docs.columns if c != "text")
-    cut = repeats.remove_repeats(docs, words=50, keep=rest)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows, keep = apart(docs)
+    return together(repeats.remove_repeats(rows, words=50, keep=keep), docs, n_chars=F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
