@@ -93,14 +93,15 @@ def resolve_parents(category_rows: DataFrame, staged_tree: DataFrame, history: b
         "left",
     )
     if history:
-        joined = joined.groupBy("item_id", "category_id", "updated_at").agg(
+        joined = joined.groupBy("item_id", "batch", "category_id", "updated_at").agg(
             F.max(F.struct("t_batch", "t_parent")).alias("t")
-        ).select("item_id", "category_id", "updated_at", F.col("t.t_parent").alias("t_parent"))
+        ).select("item_id", "batch", "category_id", "updated_at", F.col("t.t_parent").alias("t_parent"))
     return joined.select(
         "item_id",
         "category_id",
         F.col("t_parent").alias("parent_category_id"),
         "updated_at",
+        F.col("batch").alias("ingestion_date"),
     )
 
 
@@ -120,7 +121,7 @@ def latest_category_rows(category_rows: DataFrame) -> DataFrame:
 def build_dim_item(raw_properties: DataFrame, staged_tree: DataFrame) -> DataFrame:
     """Item dimension after all batches: each item's current category and
     that category's direct parent (never the grandparent)."""
-    return resolve_parents(latest_category_rows(category_batch_rows(raw_properties)), staged_tree)
+    return resolve_parents(latest_category_rows(category_batch_rows(raw_properties)), staged_tree).drop("ingestion_date")
 
 
 def _dated(staged_events: DataFrame) -> DataFrame:

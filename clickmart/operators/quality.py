@@ -81,9 +81,8 @@ def check_fact_coverage(raw_events: DataFrame, staged_events: DataFrame, fact_da
     return _check_rows("fact_coverage", joined, "observed", "expected")
 
 
-def raise_on_failure(checks: DataFrame) -> list:
-    """Collect check rows (one per batch and check) and raise if one failed."""
-    rows = checks.collect()
+def raise_on_failure(rows: list) -> list:
+    """Return check rows (one per batch and check), or raise if one failed."""
     failed = [r for r in rows if not r["passed"]]
     if failed:
         detail = ", ".join(

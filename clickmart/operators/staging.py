@@ -131,17 +131,6 @@ def property_batch_winners(raw_properties: DataFrame, check_keys: bool = True) -
     )
 
 
-def _staged_property_columns(w: str) -> list[Column]:
-    return [
-        F.col("itemid").alias("item_id"),
-        F.col("property"),
-        F.col(f"{w}.value").alias("value"),
-        epoch_ms_to_utc(F.col(f"{w}.ts")).alias("property_ts"),
-        F.col(f"{w}.ts").alias("source_timestamp"),
-        F.col(f"{w}.batch").alias("ingestion_date"),
-    ]
-
-
 def stage_item_properties(raw_properties: DataFrame) -> DataFrame:
     """Current value per (item, property) after applying batches in date order.
 
@@ -155,40 +144,26 @@ def stage_item_properties(raw_properties: DataFrame) -> DataFrame:
         .groupBy("itemid", "property")
         .agg(F.max(_winner_order(F.col("ingestion_date").alias("load_order"))).alias("w"))
     )
-    return win.select(*_staged_property_columns("w"))
-
-
-def without_superseded(updates: DataFrame, current: DataFrame, keys: list[str], first_batch) -> DataFrame:
-    """The updates whose key has no row of a later batch in ``current``.
-
-    ``first_batch`` is the earliest batch of the updates. Only rows loaded
-    after it are read from ``current``: none, unless an old batch is
-    applied again.
-    """
-    later = current.where(F.col("ingestion_date") > F.lit(first_batch)).select(
-        *keys, F.col("ingestion_date").alias("loaded")
+    return win.select(
+        F.col("itemid").alias("item_id"),
+        "property",
+        F.col("w.value").alias("value"),
+        epoch_ms_to_utc("w.ts").alias("property_ts"),
+        F.col("w.ts").alias("source_timestamp"),
+        F.col("w.batch").alias("ingestion_date"),
     )
-    in_order = F.col("loaded").isNull() | (F.col("loaded") <= F.col("ingestion_date"))
-    return updates.join(later, keys, "left").where(in_order).drop("loaded")
 
 
-def upsert_property_winners(current: DataFrame, winners: DataFrame, first_batch) -> DataFrame:
-    """Apply batch winners (output of ``property_batch_winners``) in date
-    order on top of a staged property table. Rows that a later batch than
-    theirs has already replaced stay as they are."""
-    last = winners.groupBy("itemid", "property").agg(
-        F.max(
-            F.struct(
-                F.col("ingestion_date").alias("load_order"),
-                F.col("timestamp").alias("ts"),
-                F.col("value"),
-                F.col("ingestion_date").alias("batch"),
-            )
-        ).alias("w")
+def staged_property_batches(raw_properties: DataFrame) -> DataFrame:
+    """What each batch sets: its winner per (item, property), as staged."""
+    return property_batch_winners(raw_properties).select(
+        F.col("itemid").alias("item_id"),
+        "property",
+        "value",
+        epoch_ms_to_utc("timestamp").alias("property_ts"),
+        F.col("timestamp").alias("source_timestamp"),
+        "ingestion_date",
     )
-    updates = last.select(*_staged_property_columns("w"))
-    keys = ["item_id", "property"]
-    return upsert(current, without_superseded(updates, current, keys, first_batch), keys)
 
 
 def stage_category_tree(raw_tree: DataFrame) -> DataFrame:
@@ -236,18 +211,9 @@ def stage_category_tree_per_batch(raw_tree: DataFrame) -> DataFrame:
     )
 
 
-def latest_tree_rows(tree_rows: DataFrame) -> DataFrame:
-    """The staged tree: per category, the row of the last batch that wrote it."""
-    last = tree_rows.groupBy("category_id").agg(
-        F.max(F.struct("ingestion_date", "parent_id")).alias("r")
-    )
-    return last.select(
-        "category_id",
-        F.col("r.parent_id").alias("parent_id"),
-        F.col("r.ingestion_date").alias("ingestion_date"),
-    )
-
-
-def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert new keys and overwrite every column of existing ones; never deletes."""
-    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+def last_set(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Current rows of a keyed table stored by batch: per key, the row of the
+    last batch that set it, NULLs included."""
+    rest = [c for c in rows.columns if c not in keys and c != "ingestion_date"]
+    last = rows.groupBy(*keys).agg(F.max(F.struct("ingestion_date", *rest)).alias("r"))
+    return last.select(*[F.col(c) if c in keys else F.col(f"r.{c}").alias(c) for c in rows.columns])

@@ -4,23 +4,22 @@
 on top of what earlier batches left, exactly as applying them one at a
 time in ascending date order would:
 
-1. stage the batches' events (deduplicated per batch) and replace their
-   ``stg_events`` partitions, after proving no event id is already staged
-   by another batch;
-2. add new calendar days;
+1. stage what the batches hold: events (deduplicated per batch), property
+   winners, tree rows and item categories, each in the batch's own partition;
+2. prove that no event id is staged by another batch, and record the event
+   days of each batch in ``batch_days``;
 3. recompute both daily facts for every day the old or new rows of those
-   batches touch, from staged events of all batches, and clear days left
-   empty;
-4. upsert the batches' property winners, tree rows and item categories;
-5. run the batch checks and raise if one fails.
+   batches touch, from staged events of all batches, clear days left empty,
+   and add new calendar days;
+4. run the batch checks and raise if one fails.
 
-Steps that read nothing another step writes (the property branch, the
-calendar, the two facts) run as concurrent Spark jobs.
+Only step 3 depends on the order of batches. ``backfill`` therefore stages
+the next batches while it builds the facts of the current one.
 
 Recomputation is bounded by the days a batch touches: a late event
-rereads its day, never the history. The day lists that drive partition
-pruning come from directory listings and one small distinct per batch;
-they are bounded by the calendar, not by the data.
+rereads its day, never the history. ``batch_days`` tells which batches hold
+events of those days; it has one row per batch and day, so what the
+driver holds is bounded by the calendar, not by the data.
 """
 
 from __future__ import annotations
@@ -28,11 +27,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import epoch_ms_to_utc
+from clickmart import schemas
 from clickmart.operators import marts, quality, staging
 from clickmart.session import checkpoint_root
 from clickmart.sources.tables import RawFeeds
@@ -53,10 +53,6 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def _date_list(values: Iterable) -> list:
-    return [F.lit(_as_date(v)).cast("date") for v in values]
-
-
 def land_raw(wh: Warehouse, raw: RawFeeds) -> None:
     """Replace the raw partitions of every batch present in ``raw``."""
     wh.replace_partitions("raw_events", raw.events)
@@ -73,7 +69,7 @@ def replace_raw_batch(wh: Warehouse, table: str, ds, rows: DataFrame) -> None:
     ds = _as_date(ds)
     stamped = rows.withColumn("ingestion_date", F.lit(ds).cast("date"))
     if stamped.isEmpty():
-        wh.replace_partitions(table, wh.empty(table), emptied=[{"ingestion_date": ds}])
+        wh.replace_partitions(table, wh.empty(table), emptied=[ds])
     else:
         wh.replace_partitions(table, stamped)
 
@@ -103,44 +99,182 @@ def raw_batches(wh: Warehouse) -> list[dt.date]:
     found = set()
     for name in RAW_TABLE_OF.values():
         for part in wh.partitions(name):
-            found.add(_as_date(part["ingestion_date"]))
+            found.add(_as_date(part))
     return sorted(found)
 
 
-def _raw_of(wh: Warehouse, name: str, batches: list[dt.date]) -> DataFrame:
-    have = {_as_date(p["ingestion_date"]) for p in wh.partitions(name)}
-    wanted = [{"ingestion_date": b} for b in batches if b in have]
-    return wh.read(name, partitions=wanted)
+def _batches_in(wh: Warehouse, table: str, batches: Iterable) -> list[dt.date]:
+    """Those of the batches that have a partition in the table."""
+    return sorted({_as_date(p) for p in wh.partitions(table)} & set(batches))
+
+
+Days = dict[dt.date, dict[dt.date | None, int]]
+
+
+def batch_days(wh: Warehouse) -> Days:
+    """Event days of every staged batch, with the number of events."""
+    days: Days = {}
+    for r in wh.read("batch_days").collect():
+        days.setdefault(r["ingestion_date"], {})[r["event_date"]] = r["staged_events"]
+    return days
+
 
+@dataclass
+class Staged:
+    """What staging some batches wrote: event days, and per batch the number
+    of staged events, of those without a time, and of distinct raw keys."""
 
-def _stg_pairs(wh: Warehouse) -> set[tuple[dt.date, dt.date | None]]:
-    """(batch, event day) partitions of staged events, from one listing."""
-    pairs = set()
-    for p in wh.partitions("stg_events"):
-        day = p["event_date"]
-        pairs.add(
-            (
-                _as_date(p["ingestion_date"]),
-                None if day == "__HIVE_DEFAULT_PARTITION__" else _as_date(day),
-            )
-        )
-    return pairs
+    days: Days
+    events: dict[dt.date, int]
+    without_time: dict[dt.date, int]
+    expected: dict[dt.date, int]
 
 
-def _pair_parts(pairs: Iterable[tuple]) -> list[dict]:
-    return [{"ingestion_date": b, "event_date": d} for b, d in sorted(pairs, key=str)]
+def stage_batches(wh: Warehouse, batches: list[dt.date], properties: bool = True) -> Staged:
+    """Write everything that depends on the batches' raw rows alone."""
+    with ThreadPoolExecutor(2) as pool:
+        other = pool.submit(apply_property_batches, wh, batches) if properties else None
+        staged = _stage_events(wh, batches, pool)
+        if other is not None:
+            other.result()
+    return staged
 
 
-def _tree_history(wh: Warehouse, last_batch: dt.date) -> DataFrame:
-    """Tree rows per category and batch: raw rows of all batches up to
-    ``last_batch``, and staged rows of batches not among them."""
-    known = sorted(d for p in wh.partitions("raw_category_tree") if (d := _as_date(p["ingestion_date"])) <= last_batch)
-    staged = wh.read("stg_category_tree")
-    if not known:
+def _stage_events(wh: Warehouse, batches: list[dt.date], pool: ThreadPoolExecutor) -> Staged:
+    here = _batches_in(wh, "raw_events", batches)
+    staged = Staged({b: {} for b in batches}, {}, {}, {})
+    if not here:
         return staged
-    raw = wh.read("raw_category_tree", partitions=[{"ingestion_date": b} for b in known])
-    others = staged.where(~F.col("ingestion_date").isin(known))
-    return others.unionByName(staging.stage_category_tree_per_batch(raw))
+    raw = wh.read("raw_events", here)
+    expected = pool.submit(lambda: staging.dedup_keys(raw).groupBy("ingestion_date").count().collect())
+    # A batch without rows clears what it had staged before.
+    wh.replace_partitions("stg_events", staging.stage_events(raw), emptied=[b for b in here if len(here) == 1 and raw.isEmpty()], sort=("event_date",))
+    found = wh.read("stg_events", _batches_in(wh, "stg_events", here)).groupBy("ingestion_date", "event_date").agg(
+        F.count("*").alias("n"), F.count_if(F.col("event_ts").isNull()).alias("without_time")
+    )
+    for r in found.collect():
+        b = r["ingestion_date"]
+        staged.days[b][r["event_date"]] = r["n"]
+        staged.events[b] = staged.events.get(b, 0) + r["n"]
+        staged.without_time[b] = staged.without_time.get(b, 0) + r["without_time"]
+    staged.expected = {r["ingestion_date"]: r["count"] for r in expected.result()}
+    return staged
+
+
+def _prove_new(wh: Warehouse, staged: Staged, known: Days) -> None:
+    """Raise if another batch has staged one of the event ids. Equal ids have
+    equal times, so only batches with events of the same days can."""
+    new = {d for days in staged.days.values() for d in days}
+    others = [b for b, days in known.items() if b not in staged.days and new & days.keys()]
+    if not others:
+        return
+    ids = wh.read("stg_events", [b for b, days in staged.days.items() if days]).select("event_id")
+    twice = _on_days(wh, others, new).join(ids, "event_id", "left_semi").select("event_id").first()
+    if twice:
+        raise quality.CheckFailed(f"event_id {twice[0]} is already staged by another batch")
+
+
+def _on_days(wh: Warehouse, batches: list[dt.date], days: set) -> DataFrame:
+    """Staged events of some days. Each batch is sorted by day, so row groups
+    of other days are skipped."""
+    day = F.col("event_date")
+    wanted = day.isin([d for d in days if d is not None])
+    return wh.read("stg_events", sorted(batches)).where(wanted | day.isNull() if None in days else wanted)
+
+
+def _record_days(wh: Warehouse, staged: Staged, known: Days) -> set[dt.date]:
+    """Record the batches' event days and return all that they touch. Days
+    they had before stay recorded without events, so that a stop before the
+    facts are built does not lose them."""
+    rows, touched = [], set()
+    for b, days in staged.days.items():
+        now = {**dict.fromkeys(known.get(b, {}), 0), **days}
+        touched |= {d for d in now if d is not None}
+        if now != known.get(b, {}):
+            rows += [(b, d, n) for d, n in now.items()]
+            known[b] = now
+    if rows:
+        wh.replace_partitions("batch_days", wh.spark.createDataFrame(rows, schemas.BATCH_DAYS))
+    return touched
+
+
+def _build_facts(wh: Warehouse, touched: set[dt.date], known: Days) -> None:
+    """Recompute both facts for the touched days, from all known batches."""
+    holding = [b for b, days in known.items() if any(days.get(d) for d in touched)]
+    events = _on_days(wh, holding, touched)
+    emptied = sorted(d for d in touched if not any(days.get(d) for days in known.values()))
+    with ThreadPoolExecutor(2) as pool:
+        item = pool.submit(wh.replace_partitions, "fact_item_daily", marts.build_fact_item_daily(events), emptied)
+        calendar = pool.submit(_add_calendar_days, wh, touched, known)
+        wh.replace_partitions("fact_daily_events", marts.build_fact_daily_events(events), emptied)
+        item.result()
+        calendar.result()
+
+
+def _add_calendar_days(wh: Warehouse, days: set[dt.date], known: Days) -> None:
+    """Add days with events that the calendar lacks; written rows never change."""
+    wanted = {d for d in days if any(batch.get(d) for batch in known.values())}
+    missing = sorted(wanted - {r["date_key"] for r in wh.read("dim_date").select("date_key").collect()})
+    if missing:
+        dates = wh.spark.createDataFrame([(d,) for d in missing], "date_key date")
+        wh.append("dim_date", marts.calendar_rows(dates).coalesce(1))
+
+
+def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
+    """Store the tree rows, property winners and item categories that the
+    batches set, each in the batch's own partition. Later batches keep
+    what they set, whatever the order in which batches are applied."""
+    batches = sorted({_as_date(b) for b in batches})
+    if tree := _batches_in(wh, "raw_category_tree", batches):
+        wh.replace_partitions("stg_category_tree", staging.stage_category_tree_per_batch(wh.read("raw_category_tree", tree)), emptied=_without_rows(wh, "raw_category_tree", tree))
+    changed = _batches_in(wh, "raw_item_properties", batches)
+    if not changed:
+        return
+    raw = wh.read("raw_item_properties", changed)
+    emptied = _without_rows(wh, "raw_item_properties", changed)
+    # The tree as it stood at each batch, straight from its raw rows.
+    earlier = [_as_date(p) for p in wh.partitions("raw_category_tree")]
+    tree_rows = staging.stage_category_tree_per_batch(wh.read("raw_category_tree", [b for b in earlier if b <= changed[-1]]))
+    items = marts.resolve_parents(marts.category_batch_rows(raw), tree_rows, history=True)
+    with ThreadPoolExecutor(1) as pool:
+        dimension = pool.submit(wh.replace_partitions, "dim_item", items, emptied)
+        wh.replace_partitions("stg_item_properties", staging.staged_property_batches(raw), emptied)
+        dimension.result()
+
+
+def _without_rows(wh: Warehouse, table: str, batches: list[dt.date]) -> list[dt.date]:
+    """A batch emptied by a reload; only looked for when it comes alone."""
+    return batches if len(batches) == 1 and wh.read(table, batches).isEmpty() else []
+
+
+def batch_checks(wh: Warehouse, staged: Staged) -> list[Row]:
+    """The three checks of each batch; a batch without events passes."""
+    days = {d for days in staged.days.values() for d in days if d is not None}
+    stored = [d for d in {_as_date(p) for p in wh.partitions("fact_daily_events")} if d in days]
+    covered = {r["date_key"] for r in wh.read("fact_daily_events", stored).select("date_key").distinct().collect()}
+    rows = []
+    for b, own in staged.days.items():
+        uncovered = sum(1 for d in own if d is not None and d not in covered)
+        for check, observed, expected in (
+            ("event_counts", staged.events.get(b, 0), staged.expected.get(b, 0)),
+            ("event_ts_not_null", staged.without_time.get(b, 0), 0),
+            ("fact_coverage", uncovered, 0),
+        ):
+            rows.append(Row(check=check, ingestion_date=b, passed=observed == expected, observed=observed, expected=expected))
+    return rows
+
+
+def _apply(wh: Warehouse, staged: Staged, known: Days, run_checks: bool, record_checks: Callable | None) -> list[Row]:
+    """Facts and checks of staged batches, on top of the ``known`` ones."""
+    _prove_new(wh, staged, known)
+    if touched := _record_days(wh, staged, known):
+        _build_facts(wh, touched, known)
+    if not run_checks:
+        return []
+    checks = batch_checks(wh, staged)
+    if record_checks:
+        record_checks(wh.spark.createDataFrame(checks, schemas.CHECK_RESULT))
+    return quality.raise_on_failure(checks)
 
 
 def refresh_marts(
@@ -150,226 +284,43 @@ def refresh_marts(
     *,
     run_checks: bool = True,
     properties: bool = True,
-    calendar: bool = True,
-    known_pairs: set | None = None,
     record_checks: Callable[[DataFrame], None] | None = None,
-) -> list:
+) -> list[Row]:
     """Apply raw batches ``batches`` (dates) to staging and marts; return
     the check rows (check, ingestion_date, passed, observed, expected).
 
     Earlier batches must already be applied. Reapplying a batch replaces
     what it wrote before, so a replay changes nothing and a batch whose
     raw rows changed leaves the tables as if the old rows never arrived.
-
-    ``known_pairs`` lets a loop over batches carry the set of staged
-    (batch, day) partitions from one call to the next instead of listing
-    them each time; it is updated in place. ``calendar`` and
-    ``properties`` off limit the run to staged events and facts.
+    ``properties`` off limits the run to events and facts.
     ``record_checks`` is given the check rows before a failed one raises.
     """
     checkpoint_root(spark)
     batches = sorted({_as_date(b) for b in batches})
     if not batches:
         return []
-
-    # The property branch (tree, properties, item dimension) reads nothing
-    # the event branch writes, so it runs as concurrent Spark jobs.
-    pool = ThreadPoolExecutor(max_workers=3)
-    try:
-        return _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs, record_checks)
-    finally:
-        pool.shutdown(wait=True)
-
-
-def _refresh(spark, wh, batches, pool, run_checks, properties, calendar, known_pairs, record_checks) -> list:
-    batch_set = set(batches)
-    property_branch = pool.submit(apply_property_batches, wh, batches) if properties else None
-
-    raw_events = _raw_of(wh, "raw_events", batches)
-    all_pairs = set(known_pairs) if known_pairs is not None else _stg_pairs(wh)
-    old_pairs = {pair for pair in all_pairs if pair[0] in batch_set}
-
-    # 1. stage events; an event has the day of its raw rows, so the
-    #    partitions to write are known before the deduplication runs.
-    raw_day = epoch_ms_to_utc(F.col("timestamp")).cast("date").alias("event_date")
-    new_pairs = {
-        (r["ingestion_date"], r["event_date"])
-        for r in raw_events.select("ingestion_date", raw_day).distinct().collect()
-    }
-    to_write = staging.stage_events(raw_events)
-    new_days = {d for _, d in new_pairs}
-    others = _pair_parts(
-        (b, d) for (b, d) in all_pairs if b not in batch_set and d in new_days
-    )
-    if others:
-        # An event id already staged by another batch fails the write job
-        # itself, before its commit makes any file visible.
-        staged_elsewhere = (
-            wh.read("stg_events", partitions=others)
-            .select(F.col("event_id").alias("dup_id"))
-            .distinct()
-        )
-        to_write = to_write.join(
-            staged_elsewhere, F.col("event_id") == F.col("dup_id"), "left"
-        ).withColumn(
-            "event_id",
-            F.when(
-                F.col("dup_id").isNotNull(),
-                F.raise_error(
-                    F.concat(F.lit("event_id "), F.col("event_id"), F.lit(" is already staged by another batch"))
-                ),
-            ).otherwise(F.col("event_id")),
-        )
-    stale = _pair_parts(old_pairs - new_pairs)
-    wh.replace_partitions("stg_events", to_write, emptied=stale)
-    new_stg = wh.read("stg_events", partitions=_pair_parts(new_pairs))
-    if known_pairs is not None:
-        known_pairs.difference_update(old_pairs)
-        known_pairs.update(new_pairs)
-
-    # 2. calendar rows for new days only (written rows never change), as a
-    #    concurrent job beside the fact writes
-    new_dates = sorted(d for d in new_days if d is not None)
-    calendar_step = pool.submit(_add_calendar_days, spark, wh, new_dates) if calendar and new_dates else None
-
-    # 3. facts for every day the old or new rows touch, from all batches
-    touched = {d for _, d in old_pairs | new_pairs if d is not None}
-    if touched:
-        after = (all_pairs - old_pairs) | new_pairs
-        day_events = wh.read(
-            "stg_events", partitions=_pair_parts(p for p in after if p[1] in touched)
-        )
-        if known_pairs is not None:
-            # The tracked partitions are exactly the non-empty ones.
-            present = {d for _, d in known_pairs if d in touched}
-        else:
-            present = {r["event_date"] for r in day_events.select("event_date").distinct().collect()}
-        emptied_days = [{"date_key": d} for d in sorted(touched - present)]
-        item_fact = pool.submit(
-            wh.replace_partitions,
-            "fact_item_daily",
-            marts.build_fact_item_daily(day_events),
-            emptied_days,
-        )
-        wh.replace_partitions(
-            "fact_daily_events", marts.build_fact_daily_events(day_events), emptied_days
-        )
-        item_fact.result()
-
-    if calendar_step is not None:
-        calendar_step.result()
-
-    # 4. properties, tree and item dimension
-    if property_branch is not None:
-        property_branch.result()
-
-    # 5. checks
-    if not run_checks:
-        return []
-    checks = batch_checks(wh, raw_events, new_stg, batches, new_dates)
-    if record_checks:
-        checks = checks.checkpoint(eager=True)
-        record_checks(checks)
-    return quality.raise_on_failure(checks)
+    return _apply(wh, stage_batches(wh, batches, properties), batch_days(wh), run_checks, record_checks)
 
 
-def _add_calendar_days(spark: SparkSession, wh: Warehouse, days: list) -> None:
-    known = {_as_date(p["date_key"]) for p in wh.partitions("dim_date")}
-    missing = [d for d in days if d not in known]
-    if missing:
-        dates = spark.createDataFrame([(d,) for d in missing], "date_key date")
-        wh.append("dim_date", marts.calendar_rows(dates))
-
-
-def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
-    """Upsert the batches' tree rows, property winners and item categories."""
-    batches = sorted({_as_date(b) for b in batches})
-    batch_set = set(batches)
-    prop_batches = [
-        {"ingestion_date": b}
-        for b in sorted({_as_date(p["ingestion_date"]) for p in wh.partitions("raw_item_properties")} & batch_set)
-    ]
-    tree_batches = [
-        {"ingestion_date": b}
-        for b in sorted({_as_date(p["ingestion_date"]) for p in wh.partitions("raw_category_tree")} & batch_set)
-    ]
-    tree_history = _tree_history(wh, batches[-1])
-    if tree_batches:
-        wh.write_version("stg_category_tree", staging.latest_tree_rows(tree_history))
-    if prop_batches:
-        raw_props = wh.read("raw_item_properties", partitions=prop_batches)
-        current = wh.read("stg_item_properties")
-        winners = staging.property_batch_winners(raw_props)
-        wh.write_version("stg_item_properties", staging.upsert_property_winners(current, winners, batches[0]))
-        categories = marts.latest_category_rows(marts.category_batch_rows(raw_props))
-        loaded = current.where(F.col("property") == marts.CATEGORY_PROPERTY)
-        categories = staging.without_superseded(
-            categories.withColumnRenamed("batch", "ingestion_date"), loaded, ["item_id"], batches[0]
-        ).withColumnRenamed("ingestion_date", "batch")
-        updates = marts.resolve_parents(categories, tree_history, history=True)
-        wh.write_version(
-            "dim_item", staging.upsert(wh.read("dim_item"), updates, ["item_id"])
-        )
-
-
-def batch_checks(
-    wh: Warehouse, raw_events: DataFrame, new_stg: DataFrame, batches: list, days: list
-) -> DataFrame:
-    """The three batch checks for ``batches``; every batch gets a row even
-    when it has no events (an empty batch passes)."""
-    spark = wh.spark
-    listed = spark.createDataFrame([(b,) for b in batches], "ingestion_date date")
-    expected = (
-        staging.dedup_keys(raw_events).groupBy("ingestion_date").agg(F.count("*").alias("expected"))
-    )
-    stats = new_stg.groupBy("ingestion_date").agg(
-        F.count("*").alias("observed"),
-        F.count_if(F.col("event_ts").isNull()).alias("null_ts"),
-    )
-    new_days = new_stg.where(F.col("event_date").isNotNull()).select(
-        "ingestion_date", F.col("event_date").alias("date_key")
-    ).distinct()
-    stored = {_as_date(p["date_key"]) for p in wh.partitions("fact_daily_events")}
-    fact_days = (
-        wh.read("fact_daily_events", partitions=[{"date_key": d} for d in days if d in stored])
-        .select("date_key")
-        .distinct()
-    )
-    uncovered = (
-        new_days.join(fact_days, "date_key", "left_anti")
-        .groupBy("ingestion_date")
-        .agg(F.count("*").alias("uncovered"))
-    )
-    base = (
-        listed.join(expected, "ingestion_date", "left")
-        .join(stats, "ingestion_date", "left")
-        .join(uncovered, "ingestion_date", "left")
-        .fillna(0, ["expected", "observed", "null_ts", "uncovered"])
-    )
-    zero = F.lit(0).cast("long")
-    rows = base.select(
-        "ingestion_date",
-        F.array(
-            F.struct(F.lit("event_counts").alias("check"), F.col("observed").cast("long").alias("observed"), F.col("expected").cast("long").alias("expected")),
-            F.struct(F.lit("event_ts_not_null").alias("check"), F.col("null_ts").cast("long").alias("observed"), zero.alias("expected")),
-            F.struct(F.lit("fact_coverage").alias("check"), F.col("uncovered").cast("long").alias("observed"), zero.alias("expected")),
-        ).alias("c"),
-    ).select("ingestion_date", F.inline("c"))
-    return rows.select(
-        "check",
-        "ingestion_date",
-        (F.col("observed") == F.col("expected")).alias("passed"),
-        "observed",
-        "expected",
-    )
-
-
-def backfill(spark: SparkSession, wh: Warehouse, batches: Iterable | None = None) -> list:
+def backfill(
+    spark: SparkSession, wh: Warehouse, batches: Iterable | None = None, *, run_checks: bool = True, properties: bool = True, ahead: int = 4
+) -> list[Row]:
     """Apply raw batches one at a time in ascending date order, checking
-    after each and stopping at the first failure."""
+    after each and stopping at the first failure.
+
+    Up to ``ahead`` later batches are staged meanwhile. After a failure
+    their staged rows are there already, but not in any fact.
+    """
+    checkpoint_root(spark)
     todo = sorted({_as_date(b) for b in batches}) if batches is not None else raw_batches(wh)
-    pairs = _stg_pairs(wh)
-    rows = []
-    for b in todo:
-        rows.extend(refresh_marts(spark, wh, [b], known_pairs=pairs))
+    known, rows = batch_days(wh), []
+    pool = ThreadPoolExecutor(ahead)
+    try:
+        coming = [pool.submit(stage_batches, wh, [b], properties) for b in todo[:ahead]]
+        for i in range(len(todo)):
+            staged = coming.pop(0).result()
+            coming += [pool.submit(stage_batches, wh, [b], properties) for b in todo[i + ahead : i + ahead + 1]]
+            rows += _apply(wh, staged, known, run_checks, None)
+    finally:
+        pool.shutdown(cancel_futures=True)
     return rows

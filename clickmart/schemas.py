@@ -134,21 +134,32 @@ LOAD_LEDGER = _schema(
     ("updated_at", TimestampType(), True),
 )
 
+# Event days of each staged batch: the days its marts must be recomputed for.
+BATCH_DAYS = _schema(
+    ("ingestion_date", DateType(), False),
+    ("event_date", DateType(), True),
+    ("staged_events", LongType(), False),
+)
+
 # Written warehouse tables, their schema, key and partition columns.
 TABLES: dict[str, tuple[StructType, tuple[str, ...], tuple[str, ...]]] = {
     "raw_events": (RAW_EVENTS, (), ("ingestion_date",)),
     "raw_item_properties": (RAW_ITEM_PROPERTIES, (), ("ingestion_date",)),
     "raw_category_tree": (RAW_CATEGORY_TREE, (), ("ingestion_date",)),
-    "stg_events": (STG_EVENTS, ("event_id",), ("ingestion_date", "event_date")),
-    "stg_item_properties": (STG_ITEM_PROPERTIES, ("item_id", "property"), ()),
-    "stg_category_tree": (STG_CATEGORY_TREE, ("category_id",), ()),
-    "dim_date": (DIM_DATE, ("date_key",), ("date_key",)),
-    "dim_item": (DIM_ITEM, ("item_id",), ()),
+    "stg_events": (STG_EVENTS, ("event_id",), ("ingestion_date",)),
+    "batch_days": (BATCH_DAYS, ("ingestion_date", "event_date"), ("ingestion_date",)),
+    "stg_item_properties": (STG_ITEM_PROPERTIES, ("item_id", "property"), ("ingestion_date",)),
+    "stg_category_tree": (STG_CATEGORY_TREE, ("category_id",), ("ingestion_date",)),
+    "dim_date": (DIM_DATE, ("date_key",), ()),
+    "dim_item": (DIM_ITEM, ("item_id",), ("ingestion_date",)),
     "fact_daily_events": (FACT_DAILY_EVENTS, ("date_key", "event_type"), ("date_key",)),
     "fact_item_daily": (FACT_ITEM_DAILY, ("date_key", "item_id"), ("date_key",)),
     "batch_checks": (CHECK_RESULT, ("ingestion_date", "check"), ("ingestion_date",)),
 }
 
+# Keyed tables stored as what each batch set; the last batch of a key counts.
+MERGED_TABLES = ("stg_item_properties", "stg_category_tree", "dim_item")
+
 STAGED_AND_MART_TABLES = (
     "stg_events",
     "stg_item_properties",

@@ -1,26 +1,28 @@
-"""The warehouse on Parquet: table layout, reads and transactional-enough writes.
-
-Layout under one root folder::
-
-    raw_events/ingestion_date=D/...                   partitioned by batch
-    raw_item_properties/ingestion_date=D/...
-    raw_category_tree/ingestion_date=D/...
-    stg_events/ingestion_date=D/event_date=E/...      batch, then event day
-    fact_daily_events/date_key=E/...                  event day
+"""The warehouse on Parquet: table layout, reads and writes.
+
+Layout under one root folder, or under one folder per full load
+(``loads/000001``, ``loads/000002``, ...)::
+
+    raw_events/ingestion_date=D/...                   by batch, as all raw tables
+    stg_events/ingestion_date=D/...                   by batch, sorted by event day
+    batch_days/ingestion_date=D/...                   event days of each batch
+    stg_item_properties/ingestion_date=D/...          what each batch set
+    stg_category_tree/ingestion_date=D/...
+    dim_item/ingestion_date=D/...
+    dim_date/...                                      append-only
+    fact_daily_events/date_key=E/...                  by event day
     fact_item_daily/date_key=E/...
-    dim_date/date_key=E/...                           append-only
-    stg_item_properties/v000001/...                   versioned keyed tables
-    stg_category_tree/v000001/...
-    dim_item/v000001/...
     load_ledger/v000001/...                           daily load ranges
 
-Partitioned tables are replaced partition by partition with Spark's
-dynamic partition overwrite, which stages files and swaps them in at job
-commit. Keyed tables that an upsert rewrites get a new version folder;
-readers take the newest committed one, so a table is never overwritten
-while a plan still reads it, and a failed write leaves the previous
-version current. Old versions are kept for recovery; pruning them is an
-operator's retention task.
+Partitions are replaced with Spark's dynamic partition overwrite, which
+stages files and swaps them in at job commit. Keyed tables hold the rows
+that each batch set, so a batch writes only its own; reads give the row of
+the last batch per key. The ledger gets a new version folder per write.
+
+A full load fills a folder of its own. Readers go on with the last
+published one until ``publish`` switches them over, so a load that stops
+midway changes nothing for them. Older loads are kept for recovery; pruning
+them is an operator's retention task.
 """
 
 from __future__ import annotations
@@ -29,41 +31,39 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clickmart import schemas
+from clickmart.operators.staging import last_set
 
-VERSIONED = frozenset({"stg_item_properties", "stg_category_tree", "dim_item", "load_ledger"})
-OTHER_SCHEMAS = {"load_ledger": schemas.LOAD_LEDGER}
-_SUCCESS = "_SUCCESS"
+VERSIONED = {"load_ledger": schemas.LOAD_LEDGER}
+_SUCCESS, _PUBLISHED = "_SUCCESS", "_PUBLISHED"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, load: str | None = None):
+        """The warehouse under ``root`` as last published, or its load ``load``."""
         self.spark = spark
         self.root = root.rstrip("/")
-        # Listings of tables this object has not written since it listed
-        # them; every write through this object drops the table's entry.
-        self._listed: dict[tuple[str, str], list] = {}
-
-    def _forget(self, name: str) -> None:
-        for key in [k for k in self._listed if k[1] == name]:
-            self._listed.pop(key, None)
+        if load is None:
+            published = self._names(f"{self.root}/loads/*/{_PUBLISHED}", 2)
+            load = published[-1] if published else ""
+        self.load = load
+        self.folder = f"{self.root}/loads/{load}" if load else self.root
 
     # ---- filesystem helpers (metadata only, no Spark jobs) -----------------
 
     def _jpath(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
     def _exists(self, path: str) -> bool:
         fs, p = self._jpath(path)
         return bool(fs.exists(p))
 
-    def _glob(self, pattern: str) -> list[str]:
-        """Paths matching a Hadoop glob, fetched in a constant number of
-        JVM calls however many there are."""
+    def _names(self, pattern: str, up: int = 1) -> list[str]:
+        """Sorted names of the folders ``up`` levels from the end of paths
+        that match a pattern, fetched in a constant number of JVM calls."""
         jvm = self.spark._jvm
         fs, p = self._jpath(pattern)
         statuses = fs.globStatus(p)
@@ -71,147 +71,126 @@ class Warehouse:
             return []
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
         text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
-        return [t for t in text.split("\n") if t]
+        return sorted(t.rstrip("/").split("/")[-up] for t in text.split("\n") if t)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.folder}/{name}"
+
+    # ---- loads --------------------------------------------------------------
+
+    def loads(self) -> list[Warehouse]:
+        """Every load kept under the root, unpublished ones included, and the
+        tables directly under it."""
+        return [Warehouse(self.spark, self.root, load) for load in ["", *self._names(f"{self.root}/loads/*")]]
+
+    def new_load(self) -> Warehouse:
+        """An empty folder for a full load, invisible until published."""
+        last = self._names(f"{self.root}/loads/*")
+        fresh = Warehouse(self.spark, self.root, f"{int(last[-1]) + 1 if last else 1:06d}")
+        fs, p = self._jpath(fresh.folder)
+        fs.mkdirs(p)
+        return fresh
+
+    def publish(self) -> None:
+        """Make this load what readers of the root get from now on."""
+        fs, p = self._jpath(f"{self.folder}/{_PUBLISHED}")
+        fs.create(p, True).close()
 
     # ---- schemas ------------------------------------------------------------
 
     @staticmethod
     def schema(name: str) -> StructType:
-        if name in schemas.TABLES:
-            return schemas.TABLES[name][0]
-        return OTHER_SCHEMAS[name]
+        return VERSIONED[name] if name in VERSIONED else schemas.TABLES[name][0]
 
     @staticmethod
     def partition_columns(name: str) -> tuple[str, ...]:
         return schemas.TABLES[name][2] if name in schemas.TABLES else ()
 
+    @classmethod
+    def stored_schema(cls, name: str) -> StructType:
+        """The table's columns, and the batch where only the folders have it."""
+        schema = cls.schema(name)
+        missing = [c for c in cls.partition_columns(name) if c not in schema.names]
+        return StructType([*schema.fields, *(StructField(c, DateType()) for c in missing)])
+
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schema(name))
 
     # ---- reads ----------------------------------------------------------------
 
-    def _versions(self, name: str) -> list[str]:
-        key = ("versions", name)
-        if key not in self._listed:
-            found = self._glob(f"{self.path(name)}/v*/{_SUCCESS}")
-            self._listed[key] = sorted(f.rstrip("/").split("/")[-2] for f in found)
-        return list(self._listed[key])
-
-    def partitions(self, name: str) -> list[dict[str, str]]:
-        """Partition values present on disk, as text, from one listing."""
-        cols = self.partition_columns(name)
-        if not cols:
-            return []
-        key = ("partitions", name)
-        if key not in self._listed:
-            pattern = self.path(name) + "".join(f"/{c}=*" for c in cols)
-            out = []
-            for found in self._glob(pattern):
-                parts = found.rstrip("/").split("/")[-len(cols):]
-                out.append({c: part[len(c) + 1:] for c, part in zip(cols, parts)})
-            self._listed[key] = out
-        return [dict(p) for p in self._listed[key]]
-
-    def read(self, name: str, partitions: Iterable[dict] | None = None) -> DataFrame:
-        """The table's current rows in its declared schema; empty if never
-        written. With ``partitions``, only those partition folders are
-        listed and read (pruning decided before the scan)."""
-        schema = self.schema(name)
-        if name in VERSIONED:
-            versions = self._versions(name)
-            if not versions:
-                return self.empty(name)
-            df = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{versions[-1]}")
-        elif partitions is not None:
-            cols = self.partition_columns(name)
-            folders = [
-                self.path(name) + "".join(f"/{c}={_partition_text(p[c])}" for c in cols)
-                for p in partitions
-            ]
-            if not folders:
-                return self.empty(name)
-            df = (
-                self.spark.read.schema(schema)
-                .option("basePath", self.path(name))
-                .parquet(*folders)
-            )
+    def partitions(self, name: str) -> list[str]:
+        """Values of the table's partition column present on disk, as text."""
+        (column,) = self.partition_columns(name)
+        return [f[len(column) + 1 :] for f in self._names(f"{self.path(name)}/{column}=*")]
+
+    def stored(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """The table's rows as stored. With ``partitions`` (values of its
+        partition column), only those folders are listed and read."""
+        schema = self.stored_schema(name)
+        reader = self.spark.read.schema(schema)
+        if partitions is not None:
+            (column,) = self.partition_columns(name)
+            folders = [f"{self.path(name)}/{column}={_text(p)}" for p in partitions]
+            df = reader.option("basePath", self.path(name)).parquet(*folders) if folders else None
         else:
-            if not self._exists(self.path(name)):
-                return self.empty(name)
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+            df = reader.parquet(self.path(name)) if self._exists(self.path(name)) else None
+        if df is None:
+            return self.spark.createDataFrame([], schema)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """The table's current rows in its declared schema; empty if never written."""
+        if name in VERSIONED:
+            versions = self._names(f"{self.path(name)}/v*/{_SUCCESS}", 2)
+            return self.spark.read.schema(self.schema(name)).parquet(f"{self.path(name)}/{versions[-1]}") if versions else self.empty(name)
+        rows = self.stored(name, partitions)
+        if name in schemas.MERGED_TABLES:
+            rows = last_set(rows, list(schemas.TABLES[name][1]))
+        return rows.select(*self.schema(name).names)
+
     # ---- writes ---------------------------------------------------------------
 
-    def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable[dict] = ()) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable = (), sort: tuple[str, ...] = ()) -> None:
         """Replace the partitions that ``rows`` covers; clear ``emptied`` ones.
 
-        Rows are rebalanced on the partition columns first, so each
+        Rows are rebalanced on the partition column first, so each
         partition is written by a few right-sized tasks instead of every
         task writing a small file into every partition.
         """
-        self._forget(name)
         cols = self.partition_columns(name)
-        schema = self.schema(name)
-        ordered = rows.select(*[f.name for f in schema.fields])
-        (
-            ordered.hint("rebalance", *cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols)
-            .parquet(self.path(name))
-        )
+        schema = self.stored_schema(name)
+        out = rows.select(*schema.names).hint("rebalance", *cols)
+        if sort:
+            out = out.sortWithinPartitions(*cols, *sort)
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*cols).parquet(self.path(name))
         data_schema = StructType([f for f in schema.fields if f.name not in cols])
         for part in emptied:
-            location = self.path(name) + "".join(
-                f"/{c}={_partition_text(part[c])}" for c in cols
-            )
+            location = f"{self.path(name)}/{cols[0]}={_text(part)}"
             if self._exists(location):
                 self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(location)
 
     def write_version(self, name: str, rows: DataFrame) -> None:
         """Write the whole table as a new version; readers switch at commit."""
-        versions = self._versions(name)
+        versions = self._names(f"{self.path(name)}/v*/{_SUCCESS}", 2)
         nxt = int(versions[-1][1:]) + 1 if versions else 1
-        schema = self.schema(name)
-        try:
-            rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(
-                f"{self.path(name)}/v{nxt:06d}"
-            )
-        finally:
-            self._forget(name)
+        rows.select(*self.schema(name).names).write.mode("errorifexists").parquet(f"{self.path(name)}/v{nxt:06d}")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._forget(name)
-        schema = self.schema(name)
-        cols = self.partition_columns(name)
-        writer = rows.select(*[f.name for f in schema.fields]).write.mode("append")
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(self.path(name))
+        rows.select(*self.stored_schema(name).names).write.mode("append").partitionBy(*self.partition_columns(name)).parquet(self.path(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace a non-versioned table whole (raw tables of a full load)."""
-        self._forget(name)
-        schema = self.schema(name)
+        """Replace a table whole."""
         cols = self.partition_columns(name)
-        out = rows.select(*[f.name for f in schema.fields])
+        out = rows.select(*self.stored_schema(name).names)
         if cols:
             out = out.hint("rebalance", *cols)
         # The whole table goes, also in a session set to overwrite partitions only.
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(self.path(name))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(self.path(name))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
 
 
-def _partition_text(value) -> str:
-    if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    return str(value)
+def _text(value) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
