@@ -147,8 +147,9 @@ def _stage_events(wh: Warehouse, batches: list[dt.date], pool: ThreadPoolExecuto
         return staged
     raw = wh.read("raw_events", here)
     expected = pool.submit(lambda: staging.dedup_keys(raw).groupBy("ingestion_date").count().collect())
-    # A batch without rows clears what it had staged before.
-    wh.replace_partitions("stg_events", staging.stage_events(raw), emptied=[b for b in here if len(here) == 1 and raw.isEmpty()], sort=("event_date",))
+    wh.replace_partitions("stg_events", staging.stage_events(raw), sort=("event_date",))
+    staged.expected = {r["ingestion_date"]: r["count"] for r in expected.result()}
+    wh.clear("stg_events", [b for b in here if b not in staged.expected])  # all rows of these are gone
     found = wh.read("stg_events", _batches_in(wh, "stg_events", here)).groupBy("ingestion_date", "event_date").agg(
         F.count("*").alias("n"), F.count_if(F.col("event_ts").isNull()).alias("without_time")
     )
@@ -157,7 +158,6 @@ def _stage_events(wh: Warehouse, batches: list[dt.date], pool: ThreadPoolExecuto
         staged.days[b][r["event_date"]] = r["n"]
         staged.events[b] = staged.events.get(b, 0) + r["n"]
         staged.without_time[b] = staged.without_time.get(b, 0) + r["without_time"]
-    staged.expected = {r["ingestion_date"]: r["count"] for r in expected.result()}
     return staged
 
 
@@ -264,10 +264,17 @@ def batch_checks(wh: Warehouse, staged: Staged) -> list[Row]:
     return rows
 
 
-def _apply(wh: Warehouse, staged: Staged, known: Days, run_checks: bool, record_checks: Callable | None) -> list[Row]:
-    """Facts and checks of staged batches, on top of the ``known`` ones."""
+def _admit(wh: Warehouse, staged: Staged, known: Days) -> tuple[Days, set[dt.date]]:
+    """Take staged batches in: the batches known from then on, and the days
+    whose facts must be built again."""
     _prove_new(wh, staged, known)
-    if touched := _record_days(wh, staged, known):
+    known = dict(known)
+    return known, _record_days(wh, staged, known)
+
+
+def _finish(wh: Warehouse, staged: Staged, known: Days, touched: set, run_checks: bool, record_checks: Callable | None = None) -> list[Row]:
+    """Facts and checks of batches that were taken in."""
+    if touched:
         _build_facts(wh, touched, known)
     if not run_checks:
         return []
@@ -299,7 +306,8 @@ def refresh_marts(
     batches = sorted({_as_date(b) for b in batches})
     if not batches:
         return []
-    return _apply(wh, stage_batches(wh, batches, properties), batch_days(wh), run_checks, record_checks)
+    staged = stage_batches(wh, batches, properties)
+    return _finish(wh, staged, *_admit(wh, staged, batch_days(wh)), run_checks, record_checks)
 
 
 def backfill(
@@ -313,14 +321,25 @@ def backfill(
     """
     checkpoint_root(spark)
     todo = sorted({_as_date(b) for b in batches}) if batches is not None else raw_batches(wh)
-    known, rows = batch_days(wh), []
-    pool = ThreadPoolExecutor(ahead)
-    try:
-        coming = [pool.submit(stage_batches, wh, [b], properties) for b in todo[:ahead]]
-        for i in range(len(todo)):
-            staged = coming.pop(0).result()
-            coming += [pool.submit(stage_batches, wh, [b], properties) for b in todo[i + ahead : i + ahead + 1]]
-            rows += _apply(wh, staged, known, run_checks, None)
-    finally:
-        pool.shutdown(cancel_futures=True)
+    rows: list[Row] = []
+    with ThreadPoolExecutor(ahead) as stagers, ThreadPoolExecutor(1) as admitter:
+        coming = [stagers.submit(stage_batches, wh, [b], properties) for b in todo[:ahead]]
+
+        def admit(i: int, known: Days) -> tuple:
+            staged = coming[i].result()
+            return (staged, *_admit(wh, staged, known))
+
+        try:
+            following = admitter.submit(admit, 0, batch_days(wh)) if todo else None
+            for i in range(len(todo)):
+                staged, known, touched = following.result()
+                coming[i] = None
+                if i + ahead < len(todo):
+                    coming.append(stagers.submit(stage_batches, wh, [todo[i + ahead]], properties))
+                if i + 1 < len(todo):
+                    following = admitter.submit(admit, i + 1, known)
+                rows += _finish(wh, staged, known, touched, run_checks)
+        finally:
+            for pool in (stagers, admitter):
+                pool.shutdown(wait=False, cancel_futures=True)
     return rows

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.columns import ADD_TO_CART, ALL, UNCATEGORIZED, VIEW
 from clickmart.operators import analytics as A
-from clickmart.operators import behaviour, hierarchy, history, marts, quality, reports
+from clickmart.operators import behaviour, interests, hierarchy, history, marts, quality, reports
 from clickmart.plans.dashboard import dashboard_long
 from clickmart.plans.marts import MartSet
 from clickmart.sources.tables import RawFeeds
@@ -236,6 +236,10 @@ def visitor_retention(spark, source_dir) -> DataFrame:
     return behaviour.visitor_retention(_marts(spark, source_dir).stg_events)
 
 
+def related_items(spark, source_dir) -> DataFrame:
+    return interests.related_items(_marts(spark, source_dir).stg_events)
+
+
 def parent_category_weekly(spark, source_dir) -> DataFrame:
     m = _marts(spark, source_dir)
     return A.parent_category_weekly(_labelled(m), m.dim_date)

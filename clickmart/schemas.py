@@ -141,11 +141,17 @@ BATCH_DAYS = _schema(
     ("staged_events", LongType(), False),
 )
 
+# Raw rows set aside by a load, with the reason.
+QUARANTINED_EVENTS = StructType([*RAW_EVENTS.fields, StructField("reason", StringType(), False)])
+QUARANTINED_PROPERTIES = StructType([*RAW_ITEM_PROPERTIES.fields, StructField("reason", StringType(), False)])
+
 # Written warehouse tables, their schema, key and partition columns.
 TABLES: dict[str, tuple[StructType, tuple[str, ...], tuple[str, ...]]] = {
     "raw_events": (RAW_EVENTS, (), ("ingestion_date",)),
     "raw_item_properties": (RAW_ITEM_PROPERTIES, (), ("ingestion_date",)),
     "raw_category_tree": (RAW_CATEGORY_TREE, (), ("ingestion_date",)),
+    "quarantined_events": (QUARANTINED_EVENTS, (), ("ingestion_date",)),
+    "quarantined_properties": (QUARANTINED_PROPERTIES, (), ("ingestion_date",)),
     "stg_events": (STG_EVENTS, ("event_id",), ("ingestion_date",)),
     "batch_days": (BATCH_DAYS, ("ingestion_date", "event_date"), ("ingestion_date",)),
     "stg_item_properties": (STG_ITEM_PROPERTIES, ("item_id", "property"), ("ingestion_date",)),

@@ -164,8 +164,13 @@ class Warehouse:
             out = out.sortWithinPartitions(*cols, *sort)
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*cols).parquet(self.path(name))
-        data_schema = StructType([f for f in schema.fields if f.name not in cols])
-        for part in emptied:
+        self.clear(name, emptied)
+
+    def clear(self, name: str, partitions: Iterable) -> None:
+        """Leave these partitions without rows."""
+        cols = self.partition_columns(name)
+        data_schema = StructType([f for f in self.stored_schema(name).fields if f.name not in cols])
+        for part in partitions:
             location = f"{self.path(name)}/{cols[0]}={_text(part)}"
             if self._exists(location):
                 self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(location)
