@@ -81,8 +81,9 @@ def check_fact_coverage(raw_events: DataFrame, staged_events: DataFrame, fact_da
     return _check_rows("fact_coverage", joined, "observed", "expected")
 
 
-def raise_on_failure(rows: list) -> list:
-    """Return check rows (one per batch and check), or raise if one failed."""
+def raise_on_failure(checks: DataFrame | list) -> list:
+    """The check rows (one per batch and check); raises if one failed."""
+    rows = checks.collect() if isinstance(checks, DataFrame) else checks
     failed = [r for r in rows if not r["passed"]]
     if failed:
         detail = ", ".join(
