@@ -55,9 +55,9 @@ def _as_date(value) -> dt.date:
 
 def land_raw(wh: Warehouse, raw: RawFeeds) -> None:
     """Replace the raw partitions of every batch present in ``raw``."""
-    wh.replace_partitions("raw_events", raw.events)
-    wh.replace_partitions("raw_item_properties", raw.item_properties)
-    wh.replace_partitions("raw_category_tree", raw.category_tree)
+    with ThreadPoolExecutor(3) as pool:
+        tables = ("raw_events", "raw_item_properties", "raw_category_tree")
+        list(pool.map(wh.replace_partitions, tables, (raw.events, raw.item_properties, raw.category_tree)))
 
 
 def replace_raw_batch(wh: Warehouse, table: str, ds, rows: DataFrame) -> None:
@@ -198,26 +198,30 @@ def _record_days(wh: Warehouse, staged: Staged, known: Days) -> set[dt.date]:
     return touched
 
 
-def _build_facts(wh: Warehouse, touched: set[dt.date], known: Days) -> None:
+def _build_facts(wh: Warehouse, touched: set[dt.date], known: Days, calendar: set[dt.date]) -> None:
     """Recompute both facts for the touched days, from all known batches."""
     holding = [b for b, days in known.items() if any(days.get(d) for d in touched)]
     events = _on_days(wh, holding, touched)
     emptied = sorted(d for d in touched if not any(days.get(d) for days in known.values()))
     with ThreadPoolExecutor(2) as pool:
         item = pool.submit(wh.replace_partitions, "fact_item_daily", marts.build_fact_item_daily(events), emptied)
-        calendar = pool.submit(_add_calendar_days, wh, touched, known)
+        dates = pool.submit(_add_calendar_days, wh, touched, known, calendar)
         wh.replace_partitions("fact_daily_events", marts.build_fact_daily_events(events), emptied)
         item.result()
-        calendar.result()
+        dates.result()
 
 
-def _add_calendar_days(wh: Warehouse, days: set[dt.date], known: Days) -> None:
+def _calendar(wh: Warehouse) -> set[dt.date]:
+    return {r["date_key"] for r in wh.read("dim_date").select("date_key").collect()}
+
+
+def _add_calendar_days(wh: Warehouse, days: set[dt.date], known: Days, calendar: set[dt.date]) -> None:
     """Add days with events that the calendar lacks; written rows never change."""
-    wanted = {d for d in days if any(batch.get(d) for batch in known.values())}
-    missing = sorted(wanted - {r["date_key"] for r in wh.read("dim_date").select("date_key").collect()})
+    missing = sorted(d for d in days - calendar if any(batch.get(d) for batch in known.values()))
     if missing:
         dates = wh.spark.createDataFrame([(d,) for d in missing], "date_key date")
         wh.append("dim_date", marts.calendar_rows(dates).coalesce(1))
+        calendar.update(missing)
 
 
 def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
@@ -272,10 +276,12 @@ def _admit(wh: Warehouse, staged: Staged, known: Days) -> tuple[Days, set[dt.dat
     return known, _record_days(wh, staged, known)
 
 
-def _finish(wh: Warehouse, staged: Staged, known: Days, touched: set, run_checks: bool, record_checks: Callable | None = None) -> list[Row]:
+def _finish(
+    wh: Warehouse, staged: Staged, known: Days, touched: set, calendar: set, run_checks: bool, record_checks: Callable | None = None
+) -> list[Row]:
     """Facts and checks of batches that were taken in."""
     if touched:
-        _build_facts(wh, touched, known)
+        _build_facts(wh, touched, known, calendar)
     if not run_checks:
         return []
     checks = batch_checks(wh, staged)
@@ -307,7 +313,7 @@ def refresh_marts(
     if not batches:
         return []
     staged = stage_batches(wh, batches, properties)
-    return _finish(wh, staged, *_admit(wh, staged, batch_days(wh)), run_checks, record_checks)
+    return _finish(wh, staged, *_admit(wh, staged, batch_days(wh)), _calendar(wh), run_checks, record_checks)
 
 
 def backfill(
@@ -321,7 +327,7 @@ def backfill(
     """
     checkpoint_root(spark)
     todo = sorted({_as_date(b) for b in batches}) if batches is not None else raw_batches(wh)
-    rows: list[Row] = []
+    calendar, rows = _calendar(wh), []
     with ThreadPoolExecutor(ahead) as stagers, ThreadPoolExecutor(1) as admitter:
         coming = [stagers.submit(stage_batches, wh, [b], properties) for b in todo[:ahead]]
 
@@ -338,7 +344,7 @@ def backfill(
                     coming.append(stagers.submit(stage_batches, wh, [todo[i + ahead]], properties))
                 if i + 1 < len(todo):
                     following = admitter.submit(admit, i + 1, known)
-                rows += _finish(wh, staged, known, touched, run_checks)
+                rows += _finish(wh, staged, known, touched, calendar, run_checks)
         finally:
             for pool in (stagers, admitter):
                 pool.shutdown(wait=False, cancel_futures=True)
