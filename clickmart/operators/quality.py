@@ -102,18 +102,14 @@ def key_violations(name: str, rows: DataFrame, keys: list[str], scope: list[str]
     counts non-NULL key values on more than one row, within each ``scope``
     group (a batch) when given.
     """
-    scope = scope or []
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    nulls = rows.agg(F.count_if(any_null).alias("null_keys"))
-    dups = (
-        rows.where(~any_null)
-        .groupBy(*scope, *keys)
-        .agg(F.count("*").alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("duplicate_keys"))
-    )
-    return nulls.crossJoin(dups).select(
+    per_key = rows.groupBy(*(scope or []), *keys).agg(F.count("*").alias("n"))
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(any_null, F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.count_if(~any_null & (F.col("n") > 1)).alias("duplicate_keys"),
+    ).select(
         F.lit(name).alias("table_name"),
         "null_keys",
         "duplicate_keys",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.columns import CATEGORY_PROPERTY, event_id, is_integer_text, txn_key
 from clickmart.operators import marts
 from clickmart.plans import incremental
+from clickmart.sources.records import all_feed_records
 from clickmart.sources.tables import RawFeeds
 from clickmart.sources.warehouse import Warehouse
 
@@ -76,13 +77,17 @@ def busiest_visitor(raw_events: DataFrame) -> list[str]:
 
 
 def purge_visitors(spark: SparkSession, warehouse_root: str, visitors: Iterable[str]) -> None:
-    """Erase visitors from every file under a warehouse root, earlier loads
-    and rows set aside included, and leave the facts as if they never came.
+    """Erase visitors from every file under a warehouse root, earlier loads,
+    rows set aside and stored feed records included, and leave the facts as
+    if they never came.
 
     Only the batches that hold them are written again, and only the days
     of these batches are recomputed.
     """
-    gone = F.coalesce(F.col("visitorid").isin(list(visitors)), F.lit(False))
+    visitors = list(visitors)
+    for records in all_feed_records(spark, warehouse_root):
+        records.erase("visitorid", visitors)
+    gone = F.coalesce(F.col("visitorid").isin(visitors), F.lit(False))
     for wh in Warehouse(spark, warehouse_root).loads():
         for table in ("quarantined_events", "raw_events"):
             found = wh.read(table).groupBy("ingestion_date").agg(F.count_if(gone).alias("gone"), F.count("*").alias("n")).where("gone > 0").collect()
@@ -111,4 +116,4 @@ def replace_category_tree(spark: SparkSession, wh: Warehouse, tree: DataFrame, d
     changed = new.join(old.select("item_id", F.col("parent_category_id").alias("old_parent")), "item_id").where(
         ~F.col("parent_category_id").eqNullSafe(F.col("old_parent"))
     )
-    wh.replace_partitions("dim_item", changed)
+    wh.replace_partitions("dim_item", changed, since=ds)

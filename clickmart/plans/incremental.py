@@ -230,7 +230,7 @@ def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
     what they set, whatever the order in which batches are applied."""
     batches = sorted({_as_date(b) for b in batches})
     if tree := _batches_in(wh, "raw_category_tree", batches):
-        wh.replace_partitions("stg_category_tree", staging.stage_category_tree_per_batch(wh.read("raw_category_tree", tree)), emptied=_without_rows(wh, "raw_category_tree", tree))
+        wh.replace_partitions("stg_category_tree", staging.stage_category_tree_per_batch(wh.read("raw_category_tree", tree)), emptied=_without_rows(wh, "raw_category_tree", tree), since=tree[0])
     changed = _batches_in(wh, "raw_item_properties", batches)
     if not changed:
         return
@@ -241,11 +241,21 @@ def apply_property_batches(wh: Warehouse, batches: Iterable) -> None:
     tree_rows = staging.stage_category_tree_per_batch(wh.read("raw_category_tree", [b for b in earlier if b <= changed[-1]]))
     items = marts.resolve_parents(marts.category_batch_rows(raw), tree_rows, history=True)
     with ThreadPoolExecutor(1) as pool:
-        dimension = pool.submit(wh.replace_partitions, "dim_item", items, emptied)
-        wh.replace_partitions("stg_item_properties", staging.staged_property_batches(raw), emptied)
+        dimension = pool.submit(wh.replace_partitions, "dim_item", items, emptied, since=changed[0])
+        wh.replace_partitions("stg_item_properties", staging.staged_property_batches(raw), emptied, since=changed[0])
         dimension.result()
 
 
+def compact(wh: Warehouse, after: int = 30) -> list[str]:
+    """Store the current rows of every keyed table that has taken in more
+    than ``after`` batches since it was last stored; return their names.
+    To be called between batches."""
+    due = [name for name in schemas.MERGED_TABLES if len(wh.batches_to_merge(name)) > after]
+    for name in due:
+        wh.compact(name)
+    return due
+
+
 def _without_rows(wh: Warehouse, table: str, batches: list[dt.date]) -> list[dt.date]:
     """A batch emptied by a reload; only looked for when it comes alone."""
     return batches if len(batches) == 1 and wh.read(table, batches).isEmpty() else []

@@ -13,11 +13,15 @@ Layout under one root folder, or under one folder per full load
     fact_daily_events/date_key=E/...                  by event day
     fact_item_daily/date_key=E/...
     load_ledger/v000001/...                           daily load ranges
+    snapshots/<keyed table>/D-.../                    its rows after batch D
 
 Partitions are replaced with Spark's dynamic partition overwrite, which
 stages files and swaps them in at job commit. Keyed tables hold the rows
 that each batch set, so a batch writes only its own; reads give the row of
-the last batch per key. The ledger gets a new version folder per write.
+the last batch per key. ``compact`` stores these rows as a snapshot, and
+reads then merge only later batches with it. Writing a batch that a snapshot
+covers puts the snapshot out of use, so that replays stay exact. The ledger
+gets a new version folder per write.
 
 A full load fills a folder of its own. Readers go on with the last
 published one until ``publish`` switches them over, so a load that stops
@@ -27,6 +31,7 @@ them is an operator's retention task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +42,8 @@ from clickmart import schemas
 from clickmart.operators.staging import last_set
 
 VERSIONED = {"load_ledger": schemas.LOAD_LEDGER}
-_SUCCESS, _PUBLISHED = "_SUCCESS", "_PUBLISHED"
+_SUCCESS, _PUBLISHED, _OUTDATED = "_SUCCESS", "_PUBLISHED", "_OUTDATED"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -93,7 +99,10 @@ class Warehouse:
 
     def publish(self) -> None:
         """Make this load what readers of the root get from now on."""
-        fs, p = self._jpath(f"{self.folder}/{_PUBLISHED}")
+        self._mark(f"{self.folder}/{_PUBLISHED}")
+
+    def _mark(self, path: str) -> None:
+        fs, p = self._jpath(path)
         fs.create(p, True).close()
 
     # ---- schemas ------------------------------------------------------------
@@ -143,20 +152,60 @@ class Warehouse:
         if name in VERSIONED:
             versions = self._names(f"{self.path(name)}/v*/{_SUCCESS}", 2)
             return self.spark.read.schema(self.schema(name)).parquet(f"{self.path(name)}/{versions[-1]}") if versions else self.empty(name)
-        rows = self.stored(name, partitions)
         if name in schemas.MERGED_TABLES:
-            rows = last_set(rows, list(schemas.TABLES[name][1]))
+            rows = self._last_set(name) if partitions is None else last_set(self.stored(name, partitions), list(schemas.TABLES[name][1]))
+        else:
+            rows = self.stored(name, partitions)
         return rows.select(*self.schema(name).names)
 
+    # ---- snapshots of keyed tables ----------------------------------------------
+
+    def _snapshots(self, name: str) -> list[str]:
+        """Snapshots in use, the one of the latest batch last."""
+        root = self.path(f"snapshots/{name}")
+        return sorted(set(self._names(f"{root}/*/{_SUCCESS}", 2)) - set(self._names(f"{root}/*/{_OUTDATED}", 2)))
+
+    def batches_to_merge(self, name: str) -> list[str]:
+        """Batches of a keyed table that no snapshot covers."""
+        snapshots = self._snapshots(name)
+        return [p for p in self.partitions(name) if not snapshots or p == _NO_DATE or p > snapshots[-1][:10]]
+
+    def _last_set(self, name: str) -> DataFrame:
+        """Current rows of a keyed table, with the batch that set them."""
+        snapshots = self._snapshots(name)
+        rows = self.stored(name, self.batches_to_merge(name) if snapshots else None)
+        if snapshots:
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(self.path(f"snapshots/{name}/{snapshots[-1]}")))
+        return last_set(rows, list(schemas.TABLES[name][1]))
+
+    def compact(self, name: str) -> None:
+        """Store a keyed table's current rows, so that reads merge less.
+
+        No batch may be written meanwhile. The batches' own rows stay."""
+        dated = [p for p in self.partitions(name) if p != _NO_DATE]
+        if dated:
+            self._last_set(name).write.parquet(self.path(f"snapshots/{name}/{dated[-1]}-{uuid.uuid4().hex[:12]}"))
+
+    def _outdate(self, name: str, since) -> None:
+        """Stop using snapshots that cover batch ``since``; all without one."""
+        for snapshot in self._snapshots(name):
+            if since is None or snapshot[:10] >= _text(since):
+                self._mark(self.path(f"snapshots/{name}/{snapshot}/{_OUTDATED}"))
+
     # ---- writes ---------------------------------------------------------------
 
-    def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable = (), sort: tuple[str, ...] = ()) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable = (), sort: tuple[str, ...] = (), since=None) -> None:
         """Replace the partitions that ``rows`` covers; clear ``emptied`` ones.
 
+        For keyed tables, ``since`` is the earliest batch written; snapshots
+        of earlier ones stay in use.
+
         Rows are rebalanced on the partition column first, so each
         partition is written by a few right-sized tasks instead of every
         task writing a small file into every partition.
         """
+        if name in schemas.MERGED_TABLES:
+            self._outdate(name, since)
         cols = self.partition_columns(name)
         schema = self.stored_schema(name)
         out = rows.select(*schema.names).hint("rebalance", *cols)
@@ -198,4 +247,4 @@ class Warehouse:
 
 
 def _text(value) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return _NO_DATE if value is None else str(value)
