@@ -27,7 +27,7 @@ BLOCKS = CONTAINERS | frozenset(
 )
 CLUTTER_TAGS = frozenset(
     "head title script style template noscript nav footer aside form button select textarea iframe object svg "
-    "math canvas audio video dialog menu label".split()
+    "annotation annotation-xml canvas audio video dialog menu".split()  # annotations repeat a formula as source text
 )
 CLUTTER_NAMES = frozenset(
     "ad ads adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "

@@ -51,6 +51,20 @@ def test_class_names_discard_clutter_only(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_text_inside_an_article_stays():
+    formula = '<math><mi>x</mi><annotation encoding="application/x-tex">\\mathit{x}</annotation></math>'
+    page = f"<article><p>Let {formula} be a <label>number</label>.</p><form><label>Name</label><input></form></article>"
+    assert html_text.main_text(page) == "Let x be a number."
+
+
+def test_ratios_choose_the_region_where_no_name_does():
+    story = "".join(f"<p>Sentence {i} of the story, which has a good many words and next to no markup.</p>" for i in range(5))
+    links = "".join(f"<p><a href='/{i}'><b>Topic {i}</b></a></p>" for i in range(8))
+    page = f"<body><div class='x1'>{links}</div><div class='x2'>{story}</div><div class='x3'>{links}</div></body>"
+    text = html_text.main_text(page)
+    assert text.count("Sentence") == 5 and "Topic" not in text
+
+
 def test_archives_read_back_whole(spark, scratch_dir):
     rng = random.Random(1)
     rows = [(i, f"http://site.example/{i}", rng.choice(["same", "", None, f"<p>page {i} é</p>" * 50])) for i in range(80)]
