@@ -21,7 +21,9 @@ from clickmart.llm.flow import stored
 from clickmart.llm.text import column_bytes, hash_runs, hash_spans, mix, pieces
 
 BUCKETS = 1 << 16
-LENGTH = 1000  # every document weighs as if it had so many n-grams, or long ones would decide alone
+# Every document weighs as if it had so many n-grams, or long ones would decide alone. At this length,
+# good documents differ about as much as the noise of two draws; far above it, noise would decide nothing.
+LENGTH = 50
 _KIND = np.full(256, 2, np.uint8)  # 0 white space, 1 word, 2 punctuation
 _KIND[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
 _KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), 0x5F, *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
@@ -77,7 +79,7 @@ def weigh(docs: DataFrame, model: Model, keep: tuple[str, ...], seed: int = 0) -
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame, *, sample: int = 40_000, lost: float = 0.001, margin: float = 5.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, *, sample: int = 40_000, lost: float = 0.001, margin: float = 1.0) -> Model:
     """Fit both models and the threshold.
 
     ``labels`` (doc_id, quality 0 or 1) is read up to ``sample`` rows, in

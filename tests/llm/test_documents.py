@@ -1,12 +1,14 @@
 """Document operators against brute force, on texts made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -216,6 +218,33 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     assert all(r["kept"] for r in quality.select_quality(docs, unlabelled).collect())
 
 
+def test_documents_are_drawn_in_proportion_to_their_importance(spark):
+    weights = np.zeros(quality.BUCKETS)
+    (likely,) = quality._features(pa.array(["likely"]))
+    weights[likely] = math.log(3) / quality.LENGTH  # three times as important
+    docs = spark.createDataFrame([(i, text) for i in range(10_000) for text in ("likely", "other")], "doc_id long, text string")
+    draws = quality.weigh(docs, quality.Model(weights, 0.0), ("doc_id", "text")).toPandas().pivot(index="doc_id", columns="text", values="draw")
+    # Of two documents, the one with weight a comes before that with weight b with chance a / (a + b).
+    assert abs((draws["likely"] > draws["other"]).mean() - 0.75) < 0.02
+
+    model = quality.Model(weights, math.log(2))  # half of the documents reach it
+    drawn = [{tuple(r) for r in quality.select_quality(docs, model, keep=("doc_id", "text"), seed=s).where("kept").select("doc_id", "text").collect()} for s in (1, 2)]
+    assert len(drawn[0]) == len(drawn[1]) == 10_000 and drawn[0] != drawn[1]
+    for kept in drawn:
+        share = sum(text == "likely" for _, text in kept) / len(kept)
+        assert abs(share - _share_of_likely(10_000)) < 0.02
+
+
+def _share_of_likely(n: int) -> float:
+    """The same draw without Spark: one at a time without replacement, in proportion to weights 3 and 1."""
+    rng, left, taken = random.Random(5), [n, n], 0
+    for _ in range(n):
+        first = rng.random() * (3 * left[0] + left[1]) < 3 * left[0]
+        left[0 if first else 1] -= 1
+        taken += first
+    return taken / n
+
+
 def test_empty_tables_give_no_rows(empty):
     labels = empty.selectExpr("doc_id", "1 as quality")
     for df in (
