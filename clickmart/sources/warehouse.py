@@ -211,7 +211,10 @@ class Warehouse:
         out = rows.select(*schema.names).hint("rebalance", *cols)
         if sort:
             out = out.sortWithinPartitions(*cols, *sort)
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A marker of success would say nothing about the table, whose other partitions are older.
+        writer = out.write.mode("overwrite").options(
+            partitionOverwriteMode="dynamic", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        )
         writer.partitionBy(*cols).parquet(self.path(name))
         self.clear(name, emptied)
 
