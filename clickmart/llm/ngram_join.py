@@ -6,7 +6,9 @@ reaches a threshold. The join follows the prefix-filter family:
 1. Shingles are put in one global order, rare ones first. Linked sets
    must share a shingle among the first few of each (the prefix).
 2. Prefix shingles are posted and grouped. Pairs from one posting list
-   pass a length filter and a positional filter.
+   pass a length filter. They must then share so many prefix shingles that
+   the rest of the sets can make up the overlap; documents that only have a
+   passage in common mostly do not.
 3. Pairs pass a suffix filter: the sets are cut into ranges of the hash
    space, and the differences in size per range bound the overlap.
 4. What is left forms candidate clusters. Each pair of a cluster is
@@ -54,6 +56,20 @@ def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -((-percent * (n + m)) // (100 + percent))
 
 
+def prefix_length(n, percent: int):
+    """How many of n shingles, rare ones first, a linked set must meet."""
+    return n + (-percent * n // 100) + 1
+
+
+def least_shared(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Smallest number of common prefix shingles of linked sets of sizes n and m.
+
+    All shingles that both have up to the end of the prefix that ends first
+    are in both prefixes; beyond, that set only has its remaining ones."""
+    rest = np.maximum(n - prefix_length(n, percent), m - prefix_length(m, percent))
+    return np.maximum(1, least_overlap(n, m, percent) - rest)
+
+
 def _members(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, row, key, n) per document, and the rarity sketch in slices.
     ``row`` is a hash of the id and the text."""
@@ -113,9 +129,8 @@ def _features(docs: DataFrame, words: int, percent: int, rarity: np.ndarray) ->
                 n = len(s)
                 if not n:
                     continue
-                first = n + (-percent * n // 100) + 1
                 rank = level[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                order = np.argsort(rank, kind="stable")[:first]  # s is sorted, so ties go by hash
+                order = np.argsort(rank, kind="stable")[: prefix_length(n, percent)]  # s is sorted, so ties go by hash
                 spread = np.bincount((s >> np.uint64(8) & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
                 rows.append((set_key(s), n, s[order].tobytes(), np.minimum(spread, 65535).astype("<u2").tobytes()))
             if rows:
@@ -138,19 +153,20 @@ def _post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.concatenate(prefixes)),
                 pa.array(np.repeat(part.column(0).to_numpy(), sizes)),
                 pa.array(np.repeat(part.column(1).to_numpy(), sizes).astype(np.int32)),
-                pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])),
-            ], ["token", "key", "n", "at"])
+            ], ["token", "key", "n"])
 
 
 def _pair(percent: int):
-    """Pairs of documents from posting lists that arrive sorted."""
+    """Pairs of documents from posting lists that arrive sorted, with the number
+    of lists that must give the pair; 0 for neighbours in a long list, which
+    stay in any case and so hold together all that the list would pair."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            new = [batch.column(c).to_numpy() for c in ("token", "key", "n", "at")]
+            new = [batch.column(c).to_numpy() for c in ("token", "key", "n")]
             done = 0 if held is None else len(held[0])
-            token, key, n, at = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            token, key, n = new if held is None else [np.concatenate(x) for x in zip(held, new)]
             n = n.astype(np.int64)
             rows, out = len(token), []
             # Rows i to i + LIST of one token belong to a long list: each is chained to the next.
@@ -161,26 +177,36 @@ def _pair(percent: int):
             chain = np.cumsum(chain)[:rows] > 0
             i = np.flatnonzero(chain)
             i = i[100 * n[i] >= percent * n[i + 1]]  # no link crosses a gap in size, as lists are sorted by it
-            out.append((key[i], key[i + 1], np.ones(len(i), bool)))
+            out.append((key[i], key[i + 1], np.zeros(len(i), np.int32)))
             for step in range(1, LIST):
                 i = np.flatnonzero(token[: max(0, rows - step)] == token[step:])
                 if not len(i):
                     break
                 i = i[(i + step >= done) & ~chain[i]]
                 j = i + step
-                fits = (100 * n[i] >= percent * n[j]) & (
-                    np.minimum(n[i] - at[i], n[j] - at[j]) >= least_overlap(n[i], n[j], percent)
-                )
-                out.append((key[i[fits]], key[j[fits]], np.zeros(fits.sum(), bool)))
-            a, b, chained = map(np.concatenate, zip(*out))
+                fits = 100 * n[i] >= percent * n[j]
+                i, j = i[fits], j[fits]
+                out.append((key[i], key[j], least_shared(n[i], n[j], percent).astype(np.int32)))
+            a, b, least = map(np.concatenate, zip(*out))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(chained)], ["a", "b", "chained"]
+                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(least)], ["a", "b", "least"]
             )
-            held = [x[-2 * LIST :] for x in (token, key, n, at)]
+            held = [x[-2 * LIST :] for x in (token, key, n)]
 
     return run
 
 
+def _pairs(features: DataFrame, percent: int) -> DataFrame:
+    """(a, b, chained): sets that their prefixes allow to be linked."""
+    posts = features.select("key", "n", "prefix").mapInArrow(_post, "token long, key long, n int")
+    return (
+        posts.repartition("token").sortWithinPartitions("token", "n", "key")
+        .mapInArrow(_pair(percent), "a long, b long, least int")
+        .groupBy("a", "b").agg(F.min("least").alias("least"), F.count("*").alias("shared"))
+        .where("shared >= least").select("a", "b", (F.col("least") == 0).alias("chained"))
+    )
+
+
 def _suffix_filter(percent: int):
     """Keep chained pairs, and those whose range sizes allow the overlap."""
 
@@ -288,15 +314,9 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
     found = _members(docs, words)
     members = found.where("slice is null").select("doc_id", "row", "key", "n")
     features = _features(docs, words, percent, _rarity(found))
-    posts = features.select("key", "n", "prefix").mapInArrow(_post, "token long, key long, n int, at int")
-    pairs = (
-        posts.repartition("token").sortWithinPartitions("token", "n", "key")
-        .mapInArrow(_pair(percent), "a long, b long, chained boolean")
-        .groupBy("a", "b").agg(F.max("chained").alias("chained"))
-    )
     ranges = features.select("key", "n", "ranges")
     candidates = (
-        pairs.join(ranges.toDF("a", "n", "x"), "a").join(ranges.toDF("b", "m", "y"), "b")
+        _pairs(features, percent).join(ranges.toDF("a", "n", "x"), "a").join(ranges.toDF("b", "m", "y"), "b")
         .select("a", "b", "chained", "n", "m", "x", "y").mapInArrow(_suffix_filter(percent), "a long, b long")
     )
     clusters = stored(components(candidates).toDF("key", "cluster"))

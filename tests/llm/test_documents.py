@@ -74,6 +74,19 @@ def test_near_duplicates_match_all_pairs(docs, words, percent):
     assert len(set(group.values())) < len(group) - 70
 
 
+def test_a_common_passage_makes_no_candidate_pair(spark):
+    """Invented words: six texts of their own share 20 words, two others are near copies."""
+    passage = " ".join(f"common{i}" for i in range(20))
+    rows = [(d, " ".join(f"w{d}x{i}" for i in range(300)) + " " + passage) for d in range(6)]
+    copy = [f"copy{i}" for i in range(300)]
+    rows += [(6, " ".join(copy)), (7, " ".join([*copy[:150], "other", *copy[151:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    features = ngram_join._features(docs, 4, 85, ngram_join._rarity(ngram_join._members(docs, 4)))
+    assert ngram_join._pairs(features, 85).count() == 1
+    found = ngram_join.link_documents(docs, words=4, percent=85).collect()
+    assert sorted(r["component_id"] for r in found) == [0, 1, 2, 3, 4, 5, 6, 6]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.drop_duplicates(docs)
     assert kept.columns == docs.columns
