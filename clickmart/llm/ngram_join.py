@@ -17,8 +17,10 @@ reaches a threshold. The join follows the prefix-filter family:
 
 Documents with equal shingle sets are one node throughout, so a group of
 copies costs as much as one document. Posting lists of over ``LIST``
-documents are chained into a cluster instead of paired, so no list is
-held in memory or squared; nothing is dropped.
+documents are compared apart: the filters of size and range counts choose the
+pairs, and a spanning forest of these stands for all of them. So documents
+that only have a common passage do not end up in one large cluster, and a
+list leaves no more pairs than it has documents; nothing is dropped.
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ COUNTER_BITS = 22  # counters of the rarity sketch; 4 MB where it is used
 SLICES = 256
 RANGES = 64
 LIST = 32
-BLOCK = 256
+LIST_BLOCK = 4096  # documents of a long list that are compared with as many others at a time
+BLOCK = 512
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -158,8 +161,8 @@ def _post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pair(percent: int):
     """Pairs of documents from posting lists that arrive sorted, with the number
-    of lists that must give the pair; 0 for neighbours in a long list, which
-    stay in any case and so hold together all that the list would pair."""
+    of lists that must give the pair. A document of a long list is paired with
+    the token instead, and has -1 as number."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -169,64 +172,102 @@ def _pair(percent: int):
             token, key, n = new if held is None else [np.concatenate(x) for x in zip(held, new)]
             n = n.astype(np.int64)
             rows, out = len(token), []
-            # Rows i to i + LIST of one token belong to a long list: each is chained to the next.
-            long = np.flatnonzero(token[: max(0, rows - LIST)] == token[LIST:])
-            chain = np.zeros(rows + 1, np.int32)
-            np.add.at(chain, long, 1)
-            np.add.at(chain, long + LIST, -1)
-            chain = np.cumsum(chain)[:rows] > 0
-            i = np.flatnonzero(chain)
-            i = i[100 * n[i] >= percent * n[i + 1]]  # no link crosses a gap in size, as lists are sorted by it
-            out.append((key[i], key[i + 1], np.zeros(len(i), np.int32)))
+            # Rows i to i + LIST of one token belong to a long list.
+            starts = np.flatnonzero(token[: max(0, rows - LIST)] == token[LIST:])
+            long = np.zeros(rows + 1, np.int32)
+            np.add.at(long, starts, 1)
+            np.add.at(long, starts + LIST + 1, -1)
+            long = np.cumsum(long)[:rows] > 0
+            out.append((token[long], key[long], np.full(long.sum(), -1, np.int32)))
             for step in range(1, LIST):
                 i = np.flatnonzero(token[: max(0, rows - step)] == token[step:])
                 if not len(i):
                     break
-                i = i[(i + step >= done) & ~chain[i]]
+                i = i[(i + step >= done) & ~long[i]]
                 j = i + step
                 fits = 100 * n[i] >= percent * n[j]
                 i, j = i[fits], j[fits]
-                out.append((key[i], key[j], least_shared(n[i], n[j], percent).astype(np.int32)))
-            a, b, least = map(np.concatenate, zip(*out))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(least)], ["a", "b", "least"]
-            )
+                out.append((np.minimum(key[i], key[j]), np.maximum(key[i], key[j]), least_shared(n[i], n[j], percent).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["a", "b", "least"])
             held = [x[-2 * LIST :] for x in (token, key, n)]
 
     return run
 
 
 def _pairs(features: DataFrame, percent: int) -> DataFrame:
-    """(a, b, chained): sets that their prefixes allow to be linked."""
+    """(a, b, least): sets that their prefixes allow to be linked and, with
+    ``least`` below 0, the tokens and sets of the long posting lists."""
     posts = features.select("key", "n", "prefix").mapInArrow(_post, "token long, key long, n int")
-    return (
+    return stored(
         posts.repartition("token").sortWithinPartitions("token", "n", "key")
         .mapInArrow(_pair(percent), "a long, b long, least int")
         .groupBy("a", "b").agg(F.min("least").alias("least"), F.count("*").alias("shared"))
-        .where("shared >= least").select("a", "b", (F.col("least") == 0).alias("chained"))
+        .where("shared >= least").select("a", "b", "least")
     )
 
 
+def _spreads(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, RANGES).astype(np.int32)
+
+
+def may_link(n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes n and m with range counts x and y can reach the threshold."""
+    apart = np.abs(x - y).sum(1)
+    return (n + m - apart) // 2 >= least_overlap(n, m, percent)
+
+
 def _suffix_filter(percent: int):
-    """Keep chained pairs, and those whose range sizes allow the overlap."""
+    """Keep pairs whose range sizes allow the overlap."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, y = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, RANGES).astype(np.int64)
-                for c in ("x", "y")
-            )
-            total = (batch.column("n").to_numpy() + batch.column("m").to_numpy())
-            apart = np.abs(x - y).sum(1)
-            keep = (total - apart) // 2 >= least_overlap(total, 0, percent)
-            keep |= batch.column("chained").to_numpy(zero_copy_only=False)
+            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
+            keep = may_link(n, m, _spreads(batch.column("x")), _spreads(batch.column("y")), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
 
+def forest(n: np.ndarray, spread: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Spanning forest of the pairs that may be linked, of sets sorted by size."""
+    left, edge, out = np.arange(len(n)), [], []
+    while len(left):
+        if not edge:
+            edge, left = [left[0]], left[1:]
+        at = edge.pop()
+        sizes = n[left]
+        low, high = np.searchsorted(sizes, -(-percent * n[at] // 100)), np.searchsorted(sizes, 100 * n[at] // percent, "right")
+        near = left[low:high]
+        new = near[may_link(n[near], n[at], spread[near], spread[at], percent)]
+        if len(new):
+            out += [(int(at), int(i)) for i in new]
+            edge += new.tolist()
+            left = np.setdiff1d(left, new, assume_unique=True)
+    return out
+
+
+def _long_list_pairs(lists: DataFrame, ranges: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs that hold together all sets of a long list that may be linked."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, ["token", "i", "j"]):
+            keys = group.column("key").to_numpy()
+            if links := forest(group.column("n").to_numpy(), _spreads(group.column("ranges")), percent):
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[list(a)]), pa.array(keys[list(b)])], ["a", "b"])
+
+    sizes = lists.groupBy("token").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))
+    placed = (
+        lists.join(sizes, "token").join(ranges, "key")
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "n", "ranges")
+    )
+    return placed.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n", "key").mapInArrow(run, "a long, b long")
+
+
 def _needed_sets(docs: DataFrame, words: int, keys: DataFrame) -> DataFrame:
     """(key, shingles) of at least the documents whose set is in ``keys``.
 
@@ -315,10 +356,13 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
     members = found.where("slice is null").select("doc_id", "row", "key", "n")
     features = _features(docs, words, percent, _rarity(found))
     ranges = features.select("key", "n", "ranges")
+    pairs = _pairs(features, percent)
+    lists = pairs.where("least < 0").select(F.col("a").alias("token"), F.col("b").alias("key"))
     candidates = (
-        _pairs(features, percent).join(ranges.toDF("a", "n", "x"), "a").join(ranges.toDF("b", "m", "y"), "b")
-        .select("a", "b", "chained", "n", "m", "x", "y").mapInArrow(_suffix_filter(percent), "a long, b long")
+        pairs.where("least > 0").join(ranges.toDF("a", "n", "x"), "a").join(ranges.toDF("b", "m", "y"), "b")
+        .select("a", "b", "n", "m", "x", "y").mapInArrow(_suffix_filter(percent), "a long, b long")
     )
+    candidates = candidates.union(_long_list_pairs(lists, ranges, percent))
     clusters = stored(components(candidates).toDF("key", "cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = stored(clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))

@@ -87,6 +87,17 @@ def test_a_common_passage_makes_no_candidate_pair(spark):
     assert sorted(r["component_id"] for r in found) == [0, 1, 2, 3, 4, 5, 6, 6]
 
 
+def test_a_long_list_holds_only_similar_documents_together(spark):
+    """Invented words: 40 texts in one posting list, of which three are near copies."""
+    copy = [f"copy{i}" for i in range(200)]
+    texts = [" ".join(f"w{d}x{i}" for i in range(200)) for d in range(37)]
+    texts += [" ".join([*copy[:at], "other", *copy[at + 1 :]]) for at in (50, 100, 150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    features = ngram_join._features(docs, 5, 80, ngram_join._rarity(ngram_join._members(docs, 5)))
+    lists = features.selectExpr("7L as token", "key")
+    assert ngram_join._long_list_pairs(lists, features.select("key", "n", "ranges"), 80).count() == 2
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.drop_duplicates(docs)
     assert kept.columns == docs.columns
