@@ -51,3 +51,10 @@ def test_range_panels_push_the_range_into_the_raw_scan(spark, data_dir):
     # The bounds apply to the raw millisecond column, before staging.
     assert re.search(r"timestamp#\d+L >= 1433116799000", text)
     assert re.search(r"timestamp#\d+L < 1433721601000", text)
+
+
+def test_staging_shuffles_raw_rows_once_and_without_their_ids(spark, data_dir):
+    text = plan_text(q.stage_events(spark, os.path.join(data_dir, "sf0.001")))
+    above, below = text.split("Exchange hashpartitioning")
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert "event_id" not in below
