@@ -6,7 +6,7 @@ import pytest
 
 from clickmart import schemas
 from clickmart.operators import staging
-from clickmart.plans import incremental
+from clickmart.plans import incremental, jobs
 from clickmart.sources.warehouse import Warehouse
 
 B1, B2 = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
@@ -45,3 +45,11 @@ def test_events_per_batch_are_exact_where_hashes_agree(spark, monkeypatch):
         staging.events_per_batch(raw_events(spark, (T0 + 1, "v", "view", 1, None, B2)))
     monkeypatch.setattr(staging.F, "xxhash64", lambda *_: staging.F.lit(7))  # all ids have one hash
     assert staging.events_per_batch(raw_events(spark)) == {B1: 2, B2: 2}
+
+
+def test_equal_tables_are_compared_without_moving_their_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(None, 5), (1, 2), (1, 2)], "a long, b long")
+    moved = spark.createDataFrame([(5, None), (1, 2)], "a long, b long")
+    assert jobs._compare(rows, moved) == (3, 2, 3)
+    monkeypatch.setattr(type(rows), "exceptAll", None)
+    assert jobs._compare(rows, rows.orderBy("a")) == (3, 3, 0)
