@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.columns import CATEGORY_PROPERTY, event_id, is_integer_text, txn_key
 from clickmart.operators import marts
 from clickmart.plans import incremental
+from clickmart.session import work_dir
 from clickmart.sources.records import all_feed_records
 from clickmart.sources.tables import RawFeeds
 from clickmart.sources.warehouse import Warehouse
@@ -29,15 +30,34 @@ def judge_events(raw_events: DataFrame) -> DataFrame:
     accepted, then that of the smallest visitor id, NULL last; exact
     repeats of it are accepted too.
     """
-    event = F.struct("ingestion_date", F.col("visitorid").isNull().alias("unknown"), "visitorid", "itemid", txn_key().alias("txn"))
     judged = raw_events.withColumn("reason", _first_reason(
         null_time=F.col("timestamp").isNull(), null_type=F.col("event").isNull(), null_item=F.col("itemid").isNull()
-    )).withColumn("id", F.when(F.col("reason") == ACCEPTED, event_id())).withColumn("own", event)
-    first = judged.where("id is not null").groupBy("id").agg(F.min("own").alias("first"))
-    repeated = F.col("id").isNotNull() & ~F.col("own").eqNullSafe(F.col("first"))
-    return judged.join(first, "id", "left").withColumn("reason", F.when(repeated, F.lit("repeated_event")).otherwise(F.col("reason"))).select(
-        *raw_events.columns, "reason"
+    )).withColumn("hash", F.when(F.col("reason") == ACCEPTED, F.xxhash64(event_id())))
+    shared = _shared_ids(judged)
+    alone, among = judged.join(shared, "hash", "left_anti"), judged.join(shared, "hash", "left_semi")
+    event = F.struct("ingestion_date", F.col("visitorid").isNull().alias("unknown"), "visitorid", "itemid", txn_key().alias("txn"))
+    among = among.withColumn("id", event_id()).withColumn("own", event)
+    first = among.groupBy("id").agg(F.min("own").alias("first"))
+    repeated = among.join(first, "id").withColumn("reason", F.when(~F.col("own").eqNullSafe(F.col("first")), F.lit("repeated_event")).otherwise(F.col("reason")))
+    columns = [*raw_events.columns, "reason"]
+    return alone.select(*columns).union(repeated.select(*columns))
+
+
+def _shared_ids(judged: DataFrame) -> DataFrame:
+    """Hashes of the ids that several events may have.
+
+    Events of one id have the same text of time, visitor, item and transaction, so
+    the batch and the length of the visitor id tell them apart. The hashes are
+    stored: knowing how few they are, Spark joins events with them where these are.
+    """
+    spark, told_apart = judged.sparkSession, ("ingestion_date", "length")
+    length = F.coalesce(F.length("visitorid"), F.lit(-1)).alias("length")
+    ids = judged.where("hash is not null").select("hash", "ingestion_date", length).repartition("hash").groupBy("hash").agg(
+        *[f(c).alias(f"{f.__name__}_{c}") for c in told_apart for f in (F.min, F.max)]
     )
+    path = work_dir(spark, "shared-ids")
+    ids.where(" or ".join(f"min_{c} <> max_{c}" for c in told_apart)).select("hash").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def judge_properties(raw_properties: DataFrame) -> DataFrame:

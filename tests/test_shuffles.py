@@ -6,7 +6,7 @@ import pytest
 
 from clickmart import schemas
 from clickmart.operators import staging
-from clickmart.plans import incremental, jobs
+from clickmart.plans import corrections, incremental, jobs
 from clickmart.sources.warehouse import Warehouse
 
 B1, B2 = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
@@ -53,3 +53,14 @@ def test_equal_tables_are_compared_without_moving_their_rows(spark, monkeypatch)
     assert jobs._compare(rows, moved) == (3, 2, 3)
     monkeypatch.setattr(type(rows), "exceptAll", None)
     assert jobs._compare(rows, rows.orderBy("a")) == (3, 3, 0)
+
+
+def test_events_with_an_id_of_their_own_are_judged_without_a_shuffle(spark, scratch_dir):
+    incremental.checkpoint_root(spark)
+    # Visitor "v::2" with item 3 and visitor "v" with item 2 and transaction "3::" have one id.
+    events = raw_events(spark, (T0 + 1, "v", "view", 1, None, B2), (T0, "v::2", "view", 3, "", B1), (T0, "v", "view", 2, "3::", B1))
+    judged = corrections.judge_events(events)
+    aside = {(r["timestamp"] - T0, r["visitorid"], r["ingestion_date"]) for r in judged.where("reason = 'repeated_event'").collect()}
+    assert aside == {(1, "v", B2), (0, "v::2", B1)}
+    assert judged.count() == 9
+    assert "hashpartitioning(hash" not in judged._jdf.queryExecution().executedPlan().toString()
