@@ -64,3 +64,13 @@ def test_events_with_an_id_of_their_own_are_judged_without_a_shuffle(spark, scra
     assert aside == {(1, "v", B2), (0, "v::2", B1)}
     assert judged.count() == 9
     assert "hashpartitioning(hash" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_events_are_told_from_staged_ones_by_hashes_first(spark, scratch_dir, monkeypatch):
+    wh, joined, join = Warehouse(spark, scratch_dir), [], type(spark.range(0)).join
+    wh.replace_partitions("raw_events", raw_events(spark, (T0 + 9, "w", "view", 9, None, B2)))
+    incremental.refresh_marts(spark, wh, [B1])
+    monkeypatch.setattr(type(spark.range(0)), "join", lambda self, other, on=None, how=None: (joined.append(on), join(self, other, on, how))[1])
+    incremental.refresh_marts(spark, wh, [B2])
+    assert joined == ["hash"]
+    assert wh.read("stg_events").count() == 5
