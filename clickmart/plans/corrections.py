@@ -114,7 +114,7 @@ def purge_visitors(spark: SparkSession, warehouse_root: str, visitors: Iterable[
             if not found:
                 continue
             held = [r["ingestion_date"] for r in found]
-            wh.replace_partitions(table, wh.read(table, held).where(~gone), emptied=[r["ingestion_date"] for r in found if r["gone"] == r["n"]])
+            wh.replace_partitions(table, wh.read(table, held).where(~gone), emptied=[r["ingestion_date"] for r in found if r["gone"] == r["n"]], dealt=True)
             if table == "raw_events":
                 incremental.refresh_marts(spark, wh, held, properties=False)
 
